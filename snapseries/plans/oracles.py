@@ -4,7 +4,8 @@ Each ``<query>.sql`` file beside the job modules computes a job's result
 with DuckDB-dialect SQL over the landed tables, registered as views under
 their table names.  Tests compare every job with its SQL.  A file may use
 another query's result as ``{name}``; it is expanded to that query's SQL
-as a subquery.
+as a subquery.  Files whose name starts with ``_`` hold shared parts
+only and are not a query of their own.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent
-_PLACEHOLDER = re.compile(r"\{([a-z_]+)\}")
+_PLACEHOLDER = re.compile(r"\{(_?[a-z_]+)\}")
 
 
 def _raw() -> dict[str, str]:
@@ -39,4 +40,4 @@ def _strip_comments(sql: str) -> str:
 def oracle_queries() -> dict[str, str]:
     """Every reference SQL text, placeholders expanded, keyed by query name."""
     raw = _raw()
-    return {name: _strip_comments(_expand(name, raw)) for name in raw}
+    return {name: _strip_comments(_expand(name, raw)) for name in raw if not name.startswith("_")}
