@@ -84,25 +84,38 @@ def star_series(
     (starred_at, user_id) when the repository has star events; otherwise its
     stored daily curve; otherwise nothing.  Samples strictly after the last
     base time (all of them without a base) continue the series.
+
+    Stars are numbered in two levels (no task holds a whole repository).
+    After the cap a repository has at most ``cap`` event points plus one
+    point per stored day and per sample, so the choice of base and the
+    cutoff are windows over ``repo``, and the result stays partitioned by
+    ``repo`` for the daily and thinning steps that follow.
     """
     numbered = cumulative_events(distinct_stars(star_events), "starred_at", "user_id", "n")
-    raw = numbered.where(F.col("n") <= cap).select("repo", F.col("starred_at").alias("time"), F.col("n").alias("value"))
-    raw_keys = star_events.select("repo").distinct()
+    raw = numbered.where(F.col("n") <= cap).select(
+        "repo", F.col("starred_at").alias("time"), F.col("n").alias("value"), F.lit(_RAW).alias("_src")
+    )
     stored = (
         stored_daily.select("repo", "time", F.col("stars_cumulative").alias("value"))
         .distinct()
-        .join(raw_keys, "repo", "left_anti")
+        .withColumn("_src", F.lit(_STORED))
+    )
+    later = normalized_samples(samples).select(
+        "repo", F.col("sampled_at").alias("time"), F.col("stargazers_count").alias("value"), F.lit(_SAMPLE).alias("_src")
     )
-    base = raw.unionByName(stored)
-    cutoff = base.groupBy("repo").agg(F.max("time").alias("_cutoff"))
-    later = (
-        normalized_samples(samples)
-        .select("repo", F.col("sampled_at").alias("time"), F.col("stargazers_count").alias("value"))
-        .join(cutoff, "repo", "left")
-        .where(F.col("_cutoff").isNull() | (F.col("time") > F.col("_cutoff")))
-        .drop("_cutoff")
+    w = Window.partitionBy("repo")
+    rows = raw.unionByName(stored).unionByName(later)
+    with_base = rows.withColumn("_base", F.min(F.when(F.col("_src") != _SAMPLE, F.col("_src"))).over(w))
+    with_cutoff = with_base.withColumn(
+        "_cutoff", F.max(F.when(F.col("_src") == F.col("_base"), F.col("time"))).over(w)
     )
-    return base.unionByName(later)
+    keep = (F.col("_src") == F.col("_base")) | (
+        (F.col("_src") == _SAMPLE) & (F.col("_cutoff").isNull() | (F.col("time") > F.col("_cutoff")))
+    )
+    return with_cutoff.where(keep).select("repo", "time", "value")
+
+
+_RAW, _STORED, _SAMPLE = 0, 1, 2
 
 
 def resample_daily(series: DataFrame, value: str, out_col: str, keys: Sequence[str] = KEYS) -> DataFrame:
@@ -146,6 +159,35 @@ def downsample_adaptive(
     return short.unionByName(thinned)
 
 
+def downsample_bounded(
+    series: DataFrame,
+    value: str,
+    above: int,
+    points: int = 100,
+    keys: Sequence[str] = KEYS,
+) -> DataFrame:
+    """:func:`downsample_adaptive` for series whose length per key is bounded.
+
+    Star series are capped at 40,000 events plus one point per day, and
+    sampled totals arrive about once a day, so the per-key extent is taken
+    with windows on the key's partition instead of an aggregate joined back.
+    """
+    w = Window.partitionBy(*keys)
+    s = (
+        series.withColumn("_points", F.count(F.lit(1)).over(w))
+        .withColumn("_lo", F.min("time").over(w))
+        .withColumn("_hi", F.max("time").over(w))
+    )
+    short = s.where(F.col("_points") <= above).select(*keys, "time", value)
+    width = bin_width_hours("_lo", "_hi", points) * F.lit(MICROS_PER_HOUR)
+    thinned = (
+        s.where(F.col("_points") > above)
+        .groupBy(*keys, end_anchored_label("time", "_hi", width).alias("time"))
+        .agg(F.max(value).alias(value))
+    )
+    return short.unionByName(thinned)
+
+
 def change_only_log(samples: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Keep the first sample per key and each whose count differs from the one before.
 

@@ -4,9 +4,14 @@ Each snapshot lists up to ten entities with their trailing 14-day counts.
 An entity absent from a list is **unknown**, not zero, so the daily grid of
 the leaders keeps nulls.  Keys are ``(repo, entity_type)``.
 
-Plans: all per-entity work is a keyed aggregate; the leader cut
-(``rank <= n``) is applied before widening to the grid, so the grid holds
-at most ``n`` entities times the key's days.
+Plans: raw list rows are first reduced to one row per entity and UTC day
+with a partial aggregate.  Those daily rows are then shuffled **once** by
+``repo``; every later step - merging shortened path names, peaks, ranks, the
+leader grid, the cell-count gate and the 5-day thinning - is a window or an
+aggregate whose keys start with ``repo``, so Spark runs them on that one
+partitioning without further exchanges or joins.  A repository's daily
+rows are bounded by list length times days, however much traffic it has,
+so a hot repository stays a modest task.
 """
 
 from __future__ import annotations
@@ -46,24 +51,6 @@ def common_prefix(paths: DataFrame, keys: Sequence[str] = ("repo",)) -> DataFram
     return mm.select(*keys, prefix.alias("prefix"))
 
 
-def strip_path_prefix(top: DataFrame) -> DataFrame:
-    """Remove each repository's common path prefix from path entities.
-
-    An empty remainder becomes ``/``.  Referrers are left as they are.
-    Names that become equal (``/o/r`` and ``/o/r/``) are one entity from
-    here on and merge by maximum downstream.
-    """
-    paths = top.where(F.col("entity_type") == "path")
-    prefixes = common_prefix(paths.select("repo", "entity").distinct())
-    stripped = (
-        paths.join(prefixes, "repo", "left")
-        .withColumn("_rest", F.expr("substring(entity, length(prefix) + 1)"))
-        .withColumn("entity", F.when(F.col("_rest") == "", F.lit("/")).otherwise(F.col("_rest")))
-        .drop("prefix", "_rest")
-    )
-    return top.where(F.col("entity_type") != "path").unionByName(stripped)
-
-
 def entity_daily_max(top: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """One row per entity and UTC day of snapshot_time with both maxima."""
     return top.groupBy(*keys, "entity", utc_midnight("snapshot_time").alias("time")).agg(
@@ -88,15 +75,50 @@ def distinct_entities(top: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     )
 
 
-def rank_entities(daily: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
-    """Number entities per key from 1 by peak descending, ties by name ascending.
+def strip_path_prefix(daily: DataFrame) -> DataFrame:
+    """Remove each repository's common path prefix from path entities.
+
+    An empty remainder becomes ``/``.  Referrers are left as they are.  The
+    prefix is taken over every distinct path value ever seen.  Names that
+    become equal (``/o/r`` and ``/o/r/``) are merged by :func:`named_daily`.
+    """
+    prefixes = common_prefix(daily.where(F.col("entity_type") == "path").select("repo", "entity"))
+    rest = F.expr("substring(entity, length(prefix) + 1)")
+    stripped = F.when(F.col("entity_type") != "path", F.col("entity")).when(rest == "", F.lit("/")).otherwise(rest)
+    return daily.join(prefixes, "repo", "left").withColumn("entity", stripped).drop("prefix")
 
-    The window runs over one row per entity (its peak), already reduced by
-    the aggregate.
+
+def named_daily(top: DataFrame) -> DataFrame:
+    """Daily maxima per entity under its display name, partitioned by ``repo``.
+
+    Raw rows are aggregated per (entity, UTC day) first, so the shuffle by
+    ``repo`` moves daily rows, not raw snapshot rows.
     """
-    peaks = daily.groupBy(*keys, "entity").agg(F.max("views_unique").alias("peak"))
-    w = Window.partitionBy(*keys).orderBy(F.col("peak").desc(), F.col("entity").asc())
-    return peaks.withColumn("rank", F.row_number().over(w).cast("int"))
+    raw = entity_daily_max(top)
+    return (
+        strip_path_prefix(raw)
+        .repartition("repo")
+        .groupBy(*KEYS, "entity", "time")
+        .agg(F.max("views_total").alias("views_total"), F.max("views_unique").alias("views_unique"))
+    )
+
+
+def ranked(daily: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Add each entity's all-time peak of daily unique views and its rank.
+
+    Ranks run from 1 by peak descending, ties by name ascending in binary
+    order, so they are distinct and gapless.
+    """
+    w_entity = Window.partitionBy(*keys, "entity")
+    w_key = Window.partitionBy(*keys).orderBy(F.col("peak").desc(), F.col("entity").asc())
+    return daily.withColumn("peak", F.max("views_unique").over(w_entity)).withColumn(
+        "rank", F.dense_rank().over(w_key).cast("int")
+    )
+
+
+def rank_entities(daily: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """One row per entity with its peak and rank."""
+    return ranked(daily, keys).groupBy(*keys, "entity").agg(F.max("peak").alias("peak"), F.min("rank").alias("rank"))
 
 
 def top_entities(ranks: DataFrame, n: int = LEADERS) -> DataFrame:
@@ -104,91 +126,141 @@ def top_entities(ranks: DataFrame, n: int = LEADERS) -> DataFrame:
     return ranks.where(F.col("rank") <= n)
 
 
-def leader_grid(daily: DataFrame, leaders: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
-    """Every leader on every day on which any leader has a value; null where absent.
+def leader_days(ranked_daily: DataFrame, n: int = LEADERS, keys: Sequence[str] = KEYS) -> DataFrame:
+    """One row per key and day on which any of the ``n`` leaders has a value.
 
-    Columns: keys, rank, entity, time, views_unique.  The grid is at most
-    ``n`` leaders times the key's days.
+    ``leaders`` is the key's sorted array of (rank, entity), at most ``n``
+    long; ``vals`` maps each leader with a value that day to it.
     """
-    kept = daily.join(leaders.select(*keys, "entity", "rank"), [*keys, "entity"], "inner")
-    days = kept.select(*keys, "time").distinct()
-    cells = days.join(leaders.select(*keys, "entity", "rank"), list(keys), "inner")
-    values = kept.select(*keys, "entity", "time", "views_unique")
-    return cells.join(values, [*keys, "entity", "time"], "left").select(
-        *keys, "rank", "entity", "time", "views_unique"
+    kept = ranked_daily.where(F.col("rank") <= n).withColumn(
+        "leaders", F.array_sort(F.collect_set(F.struct("rank", "entity")).over(Window.partitionBy(*keys)))
+    )
+    return kept.groupBy(*keys, "time").agg(
+        F.any_value("leaders").alias("leaders"),
+        F.map_from_entries(F.collect_list(F.struct("entity", "views_unique"))).alias("vals"),
     )
 
 
-def thin_last(grid: DataFrame, days: int = THIN_DAYS, keys: Sequence[str] = KEYS) -> DataFrame:
-    """End-anchored ``days``-day bins holding each leader's last known value.
+def days_from_grid(grid: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """The per-day form of a complete leader grid (keys, rank, entity, time, views_unique)."""
+    return grid.groupBy(*keys, "time").agg(
+        F.array_sort(F.collect_set(F.struct("rank", "entity"))).alias("leaders"),
+        F.map_from_entries(
+            F.collect_list(F.when(F.col("views_unique").isNotNull(), F.struct("entity", "views_unique")))
+        ).alias("vals"),
+    )
 
-    Per key, ``hi`` is the last grid day and ``label = hi - floor((hi - day) / w) * w``.
-    Every label from the first day's label to ``hi`` appears for every
-    leader; the value is the one on the leader's latest day in the bin with a
-    value, else null.
+
+def grid_from_days(days: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Every leader on every day of ``days``; null where the leader has no value.
+
+    Columns: keys, rank, entity, time, views_unique.
     """
-    width = days * MICROS_PER_DAY
-    span = grid.groupBy(*keys).agg(F.min("time").alias("_lo"), F.max("time").alias("_hi"))
-    labelled = grid.join(span, list(keys), "inner").withColumn("_label", end_anchored_label("time", "_hi", F.lit(width)))
-    last_known = (
-        labelled.where(F.col("views_unique").isNotNull())
-        .groupBy(*keys, "entity", "_label")
+    return days.select(*keys, "time", "vals", F.inline("leaders")).select(
+        *keys, "rank", "entity", "time", F.try_element_at("vals", F.col("entity")).alias("views_unique")
+    )
+
+
+def leader_grid(ranked_daily: DataFrame, n: int = LEADERS, keys: Sequence[str] = KEYS) -> DataFrame:
+    """The unthinned grid of the ``n`` leaders of each key."""
+    return grid_from_days(leader_days(ranked_daily, n, keys), keys)
+
+
+def thin_days(days: DataFrame, width_days: int = THIN_DAYS, keys: Sequence[str] = KEYS) -> DataFrame:
+    """End-anchored ``width_days`` bins holding each leader's last known value.
+
+    Per key, ``hi`` is the last grid day and
+    ``label = hi - floor((hi - day) / w) * w``.  Every label from the first
+    day's label to ``hi`` appears for every leader; the value is the one on
+    the leader's latest day in the bin with a value, else null.  Known
+    values and the empty label frame are combined by one aggregate instead
+    of a join.
+    """
+    width = F.lit(width_days * MICROS_PER_DAY)
+    w = Window.partitionBy(*keys)
+    d = days.withColumn("_hi", F.max("time").over(w)).withColumn("_lo", F.min("time").over(w))
+    known = (
+        d.select(*keys, "time", "_hi", "vals", F.inline("leaders"))
+        .withColumn("views_unique", F.try_element_at("vals", F.col("entity")))
+        .where(F.col("views_unique").isNotNull())
+        .groupBy(*keys, "rank", "entity", end_anchored_label("time", "_hi", width).alias("time"))
         .agg(F.max_by("views_unique", "time").alias("views_unique"))
     )
-    leaders = grid.select(*keys, "rank", "entity").distinct()
-    first_label = span.withColumn("_first", end_anchored_label("_lo", "_hi", F.lit(width)))
-    labels = first_label.select(
-        *keys,
-        F.explode(
-            F.sequence(F.col("_first"), F.col("_hi"), F.expr(f"make_dt_interval({days}, 0, 0, 0)"))
-        ).alias("_label"),
+    step = F.expr(f"make_dt_interval({width_days}, 0, 0, 0)")
+    frame = (
+        d.groupBy(*keys)
+        .agg(F.any_value("leaders").alias("leaders"), F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+        .select(
+            *keys,
+            F.explode(F.sequence(end_anchored_label("_lo", "_hi", width), F.col("_hi"), step)).alias("time"),
+            F.inline("leaders"),
+        )
+        .withColumn("views_unique", F.lit(None).cast("long"))
     )
-    cells = labels.join(leaders, list(keys), "inner")
-    return cells.join(last_known, [*keys, "entity", "_label"], "left").select(
-        *keys, "rank", "entity", F.col("_label").alias("time"), "views_unique"
+    return (
+        frame.unionByName(known)
+        .groupBy(*keys, "rank", "entity", "time")
+        .agg(F.max("views_unique").alias("views_unique"))
+        .select(*keys, "rank", "entity", "time", "views_unique")
     )
 
 
-def gated_thin(
-    grid: DataFrame,
-    gate: int = GRID_CELL_GATE,
-    days: int = THIN_DAYS,
-    keys: Sequence[str] = KEYS,
+def gated_days(
+    days: DataFrame, gate: int = GRID_CELL_GATE, width_days: int = THIN_DAYS, keys: Sequence[str] = KEYS
 ) -> DataFrame:
-    """Thin only the grids of keys with more than ``gate`` cells (nulls counted)."""
-    # The grid is complete (every leader on every day), so its row count is
-    # days times leaders, null cells included.
-    size = grid.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cells"))
-    tagged = grid.join(size, list(keys), "inner")
-    small = tagged.where(F.col("_cells") <= gate).drop("_cells")
-    large = thin_last(tagged.where(F.col("_cells") > gate).drop("_cells"), days, keys)
+    """The grid of each key, thinned only when it has more than ``gate`` cells.
+
+    A grid has every leader on every day, so its cell count (nulls
+    included) is days times leaders.
+    """
+    cells = F.count(F.lit(1)).over(Window.partitionBy(*keys)) * F.size("leaders")
+    d = days.withColumn("_cells", cells)
+    small = grid_from_days(d.where(F.col("_cells") <= gate).drop("_cells"), keys)
+    large = thin_days(d.where(F.col("_cells") > gate).drop("_cells"), width_days, keys)
     return small.unionByName(large)
 
 
+def thin_last(grid: DataFrame, days: int = THIN_DAYS, keys: Sequence[str] = KEYS) -> DataFrame:
+    """:func:`thin_days` for a grid given in long form."""
+    return thin_days(days_from_grid(grid, keys), days, keys)
+
+
+def gated_thin(
+    grid: DataFrame, gate: int = GRID_CELL_GATE, days: int = THIN_DAYS, keys: Sequence[str] = KEYS
+) -> DataFrame:
+    """:func:`gated_days` for a grid given in long form."""
+    return gated_days(days_from_grid(grid, keys), gate, days, keys)
+
+
 def with_daily_rate(df: DataFrame, days: int = RATE_DAYS) -> DataFrame:
     """A trailing ``days``-day count as a mean per day, unrounded."""
     return df.withColumn("views_unique_norm", F.col("views_unique").cast("double") / F.lit(float(days)))
 
 
-def pivot_by_rank(grid: DataFrame, n: int = LEADERS, keys: Sequence[str] = KEYS) -> DataFrame:
-    """Wide grid: one ``rank_k`` column per leader rank; columns named by rank
-    because names differ between repositories."""
-    return grid.groupBy(*keys, "time").agg(
-        *[F.max(F.when(F.col("rank") == k, F.col("views_unique"))).alias(f"rank_{k}") for k in range(1, n + 1)]
-    )
+def pivot_days(days: DataFrame, n: int = LEADERS, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Wide grid: one ``rank_k`` column per leader rank, plus the leader array.
+
+    Columns are named by rank because names differ between repositories.
+    """
+    def cell(k: int):
+        name = F.try_element_at(F.filter("leaders", lambda x: x["rank"] == k), F.lit(1))["entity"]
+        return F.when(name.isNotNull(), F.try_element_at("vals", name)).alias(f"rank_{k}")
+
+    return days.select(*keys, "time", "leaders", *[cell(k) for k in range(1, n + 1)])
 
 
-def melt_by_rank(wide: DataFrame, leaders: DataFrame, n: int = LEADERS, keys: Sequence[str] = KEYS) -> DataFrame:
+def melt_wide(wide: DataFrame, n: int = LEADERS, keys: Sequence[str] = KEYS) -> DataFrame:
     """Wide grid back to long form, keeping null cells as unknown values.
 
-    Ranks beyond the key's leader count are dropped by the join with the
-    leader names.
+    A row per rank up to the key's leader count; the leader's name comes
+    from the wide row's leader array.
     """
     long_form = wide.unpivot(
-        [*keys, "time"], [f"rank_{k}" for k in range(1, n + 1)], "_rank_col", "views_unique"
+        [*keys, "time", "leaders"], [f"rank_{k}" for k in range(1, n + 1)], "_rank_col", "views_unique"
     ).withColumn("rank", F.regexp_extract("_rank_col", r"(\d+)$", 1).cast("int"))
-    return long_form.join(leaders.select(*keys, "rank", "entity"), [*keys, "rank"], "inner").select(
-        *keys, "time", "rank", "entity", "views_unique"
+    leader = F.try_element_at(F.filter("leaders", lambda x: x["rank"] == F.col("rank")), F.lit(1))
+    return long_form.where(F.col("rank") <= F.size("leaders")).select(
+        *keys, "time", "rank", leader["entity"].alias("entity"), "views_unique"
     )
 
 

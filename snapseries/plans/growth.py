@@ -30,7 +30,7 @@ def star_history(spark: SparkSession, root: str) -> DataFrame:
 def star_history_thinned(spark: SparkSession, root: str) -> DataFrame:
     """The spliced star series for display, thinned above 50 points."""
     t = Tables(prepare(spark), root)
-    thinned = ct.downsample_adaptive(spliced_stars(t), "value", STAR_GATE)
+    thinned = ct.downsample_bounded(spliced_stars(t), "value", STAR_GATE)
     return thinned.select("repo", "time", F.col("value").alias("stars_cumulative"))
 
 
@@ -106,7 +106,7 @@ def downsample_adaptive(spark: SparkSession, root: str) -> DataFrame:
     """Sampled star totals thinned to about 100 bins for repositories with over 50 samples."""
     t = Tables(prepare(spark), root)
     samples = ct.normalized_samples(t.star_samples).withColumnRenamed("sampled_at", "time")
-    return ct.downsample_adaptive(samples, "stargazers_count", STAR_GATE).select(
+    return ct.downsample_bounded(samples, "stargazers_count", STAR_GATE).select(
         "repo", "time", "stargazers_count"
     )
 

@@ -19,34 +19,39 @@ SERIES_COLS = ["repo", "rank", "entity", "time", "views_unique", "views_unique_n
 class LeaderTables:
     """The intermediate tables of the leader computation for one input."""
 
-    daily: DataFrame
+    ranked: DataFrame
     ranks: DataFrame
-    leaders: DataFrame
-    grid: DataFrame
+    days: DataFrame
 
 
 def leader_tables(top: DataFrame, n: int = ld.LEADERS) -> LeaderTables:
-    """Daily maxima, ranks, the ``n`` leaders and their unthinned grid.
+    """Ranked daily rows, one rank row per entity, and the days of the ``n`` leaders.
 
     Paths are shortened by the repository's common prefix first, so
-    ``/o/r`` and ``/o/r/`` merge into ``/``.
+    ``/o/r`` and ``/o/r/`` merge into ``/``.  All three tables share one
+    partitioning by ``repo``.
     """
-    named = ld.strip_path_prefix(top)
-    daily = ld.entity_daily_max(named)
-    ranks = ld.rank_entities(daily)
-    leaders = ld.top_entities(ranks, n)
-    grid = ld.leader_grid(daily, leaders)
-    return LeaderTables(daily, ranks, leaders, grid)
+    ranked = ld.ranked(ld.named_daily(top))
+    ranks = ranked.groupBy(*ld.KEYS, "entity").agg(F.max("peak").alias("peak"), F.min("rank").alias("rank"))
+    return LeaderTables(ranked, ranks, ld.leader_days(ranked, n))
 
 
 def _top(spark: SparkSession, root: str) -> DataFrame:
     return Tables(prepare(spark), root).top_snapshots
 
 
+def all_leader_series(top: DataFrame) -> DataFrame:
+    """Daily visitor rate of the leaders of both list types, thinned when large."""
+    return ld.with_daily_rate(ld.gated_days(leader_tables(top).days))
+
+
 def leader_series(top: DataFrame, entity_type: str) -> DataFrame:
-    """Daily visitor rate of the leaders of one list type, thinned when large."""
-    lt = leader_tables(top.where(F.col("entity_type") == entity_type))
-    return ld.with_daily_rate(ld.gated_thin(lt.grid)).select(*SERIES_COLS)
+    """Daily visitor rate of the leaders of one list type, thinned when large.
+
+    The list-type filter is pushed by Catalyst through the windows and
+    aggregates (it is on a partition key of all of them) down to the scan.
+    """
+    return all_leader_series(top).where(F.col("entity_type") == entity_type).select(*SERIES_COLS)
 
 
 def top_referrers(spark: SparkSession, root: str) -> DataFrame:
@@ -97,22 +102,22 @@ def ranked_label(spark: SparkSession, root: str) -> DataFrame:
 
 def pivot_top(spark: SparkSession, root: str) -> DataFrame:
     """Wide daily leader table, one column per rank 1 to 7."""
-    grid = leader_tables(_top(spark, root)).grid
-    return ld.pivot_by_rank(grid).select(
+    days = leader_tables(_top(spark, root)).days
+    return ld.pivot_days(days).select(
         "repo", "entity_type", "time", *[f"rank_{k}" for k in range(1, ld.LEADERS + 1)]
     )
 
 
 def melt_top(spark: SparkSession, root: str) -> DataFrame:
     """The wide leader table in long form, null cells kept."""
-    lt = leader_tables(_top(spark, root))
-    return ld.melt_by_rank(ld.pivot_by_rank(lt.grid), lt.leaders)
+    days = leader_tables(_top(spark, root)).days
+    return ld.melt_wide(ld.pivot_days(days)).select("repo", "entity_type", "time", "rank", "entity", "views_unique")
 
 
 def downsample_last(spark: SparkSession, root: str) -> DataFrame:
     """Every leader grid in end-anchored 5-day bins of last known values."""
-    grid = leader_tables(_top(spark, root)).grid
-    return ld.thin_last(grid).select("repo", "entity_type", "entity", "time", "views_unique")
+    days = leader_tables(_top(spark, root)).days
+    return ld.thin_days(days).select("repo", "entity_type", "entity", "time", "views_unique")
 
 
 def entity_series(
@@ -127,10 +132,7 @@ def entity_series(
 
 def top_series_json(spark: SparkSession, root: str) -> DataFrame:
     """Each repository's leader series for referrers and paths as one JSON array each."""
-    top = _top(spark, root)
-    both = leader_series(top, "referrer").withColumn("entity_type", F.lit("referrer")).unionByName(
-        leader_series(top, "path").withColumn("entity_type", F.lit("path"))
-    )
+    both = all_leader_series(_top(spark, root))
     return series_json(
         both,
         ["repo", "entity_type"],
