@@ -65,6 +65,47 @@ def daily_running_count(events: DataFrame, time_col: str, out_col: str, keys: Se
     return per_day.select(*keys, "time", running.cast("long").alias(out_col))
 
 
+def thinned_running_count(
+    events: DataFrame,
+    time_col: str,
+    tiebreak: str,
+    out_col: str,
+    above: int,
+    points: int = 100,
+    keys: Sequence[str] = KEYS,
+) -> DataFrame:
+    """Running-count series per key, thinned like :func:`downsample_adaptive`.
+
+    Keys with at most ``above`` events keep one point per event (numbered by
+    time, then ``tiebreak``; at most ``above`` rows per key, so one window
+    suffices).  For longer keys the maximum running count of a bin
+    ``(label - w, label]`` is the number of events up to ``label``, so each
+    bin needs only its event count and a running sum over the key's bins
+    (about ``points`` to ``2 * points`` of them) - no per-event numbering.
+    Columns: keys, time, ``out_col``.
+    """
+    ext = (
+        events.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(time_col).alias("_lo"), F.max(time_col).alias("_hi"))
+        .withColumn("_w", bin_width_hours("_lo", "_hi", points) * F.lit(MICROS_PER_HOUR))
+    )
+    tagged = events.join(ext, list(keys), "inner")
+    short = tagged.where(F.col("_n") <= above).select(
+        *keys,
+        F.col(time_col).alias("time"),
+        F.row_number().over(Window.partitionBy(*keys).orderBy(time_col, tiebreak)).cast("long").alias(out_col),
+    )
+    per_bin = (
+        tagged.where(F.col("_n") > above)
+        .groupBy(*keys, end_anchored_label(time_col, "_hi", F.col("_w")).alias("time"))
+        .agg(F.count(F.lit(1)).alias("_in_bin"))
+    )
+    running = F.sum("_in_bin").over(
+        Window.partitionBy(*keys).orderBy("time").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    return short.unionByName(per_bin.select(*keys, "time", running.cast("long").alias(out_col)))
+
+
 def normalized_samples(samples: DataFrame) -> DataFrame:
     """Sampled totals cut to whole seconds, exact repeats once."""
     return samples.select(

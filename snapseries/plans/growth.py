@@ -49,7 +49,8 @@ def fork_history(spark: SparkSession, root: str) -> DataFrame:
 def fork_history_thinned(spark: SparkSession, root: str) -> DataFrame:
     """One point per fork, thinned to about 100 end-anchored bins above 80 forks."""
     t = Tables(prepare(spark), root)
-    return ct.downsample_adaptive(ct.fork_points(t.fork_events), "forks_cumulative", FORK_GATE).select(
+    forks = ct.distinct_forks(t.fork_events)
+    return ct.thinned_running_count(forks, "created_at", "fork_id", "forks_cumulative", FORK_GATE).select(
         "repo", "time", "forks_cumulative"
     )
 
