@@ -15,5 +15,5 @@ tagged AS (
 )
 SELECT repo, time, stargazers_count FROM tagged WHERE points <= 50
 UNION ALL
-SELECT repo, CAST(label AS TIMESTAMPTZ) AS time, max(stargazers_count) AS stargazers_count
+SELECT repo, label AT TIME ZONE 'UTC' AS time, max(stargazers_count) AS stargazers_count
 FROM tagged WHERE points > 50 GROUP BY repo, label

@@ -14,5 +14,5 @@ tagged AS (
 )
 SELECT repo, time, value AS forks_cumulative FROM tagged WHERE points <= 80
 UNION ALL
-SELECT repo, CAST(label AS TIMESTAMPTZ) AS time, max(value) AS forks_cumulative
+SELECT repo, label AT TIME ZONE 'UTC' AS time, max(value) AS forks_cumulative
 FROM tagged WHERE points > 80 GROUP BY repo, label

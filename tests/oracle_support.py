@@ -15,9 +15,9 @@ TABLES = (
 )
 
 
-def duck_for(root: str) -> duckdb.DuckDBPyConnection:
+def duck_for(root: str, time_zone: str = "UTC") -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{time_zone}'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     return con
