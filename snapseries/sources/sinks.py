@@ -4,13 +4,21 @@ Plain Parquet has no atomic replace, so a table is a folder of immutable
 versions plus a small version log::
 
     <store>/v=<version>/part-*.parquet   one complete copy per version
-    <store>/_versions/part-*.parquet     (version, path, rows, note), appended last
+    <store>/p=<version>/part-*.parquet   rows added after a version (optional)
+    <store>/_versions/part-*.parquet     (version, path, note, kind), appended last
 
 A writer writes a complete new version first (Spark's commit protocol adds
 ``_SUCCESS`` when every task has committed) and only then appends one row to
 the version log.  A reader takes the newest logged version, so it sees the
 previous complete version or the new one, never a mix.  Appending the same
 input twice yields a new version with the same rows.
+
+Tables whose rows only ever merge by a per-key maximum can instead grow by
+*parts*: a batch writes just its own rows and logs them, and a reader merges
+the newest full version with the parts logged after it
+(:func:`read_accumulated`).  A batch then costs what its rows cost, not what
+the whole table costs; :func:`compact` folds the parts into a new full
+version when they pile up.
 """
 
 from __future__ import annotations
@@ -28,8 +36,10 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("version", T.LongType()),
         T.StructField("path", T.StringType()),
         T.StructField("note", T.StringType()),
+        T.StructField("kind", T.StringType()),
     ]
 )
+FULL, PART = "full", "part"
 
 
 class StoreExistsError(RuntimeError):
@@ -49,13 +59,26 @@ def versions(spark: SparkSession, store: str) -> DataFrame | None:
 
 
 def latest_version(spark: SparkSession, store: str) -> tuple[int, str] | None:
+    """(version, path) of the newest complete version, or None."""
     log = versions(spark, store)
     if log is None:
         return None
-    row = log.orderBy(F.col("version").desc()).select("version", "path").first()
+    row = log.where(F.col("kind") == FULL).orderBy(F.col("version").desc()).select("version", "path").first()
     return None if row is None else (row["version"], row["path"])
 
 
+def _next_version(spark: SparkSession, store: str) -> int:
+    log = versions(spark, store)
+    top = None if log is None else log.agg(F.max("version")).first()[0]
+    return max(int(time.time() * 1000), (top + 1) if top is not None else 0)
+
+
+def _log(spark: SparkSession, store: str, version: int, path: str, note: str, kind: str) -> None:
+    spark.createDataFrame([(version, path, note, kind)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+        _log_path(store)
+    )
+
+
 def read_latest(spark: SparkSession, store: str) -> DataFrame | None:
     """Rows of the newest complete version, or None when the store is empty."""
     latest = latest_version(spark, store)
@@ -82,16 +105,48 @@ def publish(
     current = latest_version(spark, store)
     if current is not None and not replaces:
         raise StoreExistsError(f"{store} already holds version {current[0]}; name it as the previous aggregate")
-    version = max(int(time.time() * 1000), (current[0] + 1) if current else 0)
+    version = _next_version(spark, store)
     path = f"{store.rstrip('/')}/v={version}-{uuid.uuid4().hex[:8]}"
     out = df.sortWithinPartitions(*sort_within) if sort_within else df
     out.write.mode("errorifexists").parquet(path)
-    spark.createDataFrame([(version, path, note)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-        _log_path(store)
-    )
+    _log(spark, store, version, path, note, FULL)
+    return path
+
+
+def append_part(df: DataFrame, store: str, note: str = "") -> str:
+    """Write ``df`` as a part of the store, visible to readers once logged."""
+    spark = df.sparkSession
+    version = _next_version(spark, store)
+    path = f"{store.rstrip('/')}/p={version}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    _log(spark, store, version, path, note, PART)
     return path
 
 
+def read_accumulated(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame | None:
+    """The newest full version with every part logged after it, as one DataFrame.
+
+    Rows are not merged here; the caller reduces them by its key (for
+    example a per-key maximum).  None when the store is empty.
+    """
+    log = versions(spark, store)
+    if log is None:
+        return None
+    entries = log.select("version", "path", "kind").collect()
+    fulls = [e for e in entries if e["kind"] == FULL]
+    since = max((e["version"] for e in fulls), default=-1)
+    paths = [e["path"] for e in entries if (e["kind"] == FULL and e["version"] == since) or
+             (e["kind"] == PART and e["version"] > since)]
+    if not paths:
+        return None
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def compact(merged: DataFrame, store: str, note: str = "compaction") -> str:
+    """Publish the merged rows of the full version and its parts as a new full version."""
+    return publish(merged, store, replaces=True, note=note)
+
+
 def append_snapshot(df: DataFrame, root: str, kind: str) -> bool:
     """Append rows as a time-stamped snapshot, partitioned by snapshot date.
 

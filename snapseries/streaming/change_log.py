@@ -5,15 +5,20 @@ falls between two logged ones can change whether its successor is kept, so
 per-repository state must know every distinct sample, not only the last
 one.  Each batch therefore appends its distinct samples to a sample table
 beside the checkpoint (the per-repository state) and recomputes the log of
-the repositories it touched from that table; other repositories' log rows
-are kept as they are.  The result after any sequence of batches equals the
-batch log over all samples, and replaying a batch changes nothing.
+the repositories it touched from that table.  The recomputed rows are
+appended as a logged part tagged with the batch; a reader keeps, per
+repository, the rows of its newest part.  A batch thus writes only the logs
+of the repositories it touched.  The result after any sequence of batches
+equals the batch log over all samples, and replaying a batch changes
+nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snapseries.operators.counters import change_only_log
 from snapseries.session import prepare, run_folder
@@ -23,6 +28,29 @@ from snapseries.streaming.common import run_available, table_stream
 LOG_COLS = ["repo", "sampled_at", "stargazers_count"]
 
 
+_PART_SCHEMA = T.StructType(
+    [
+        T.StructField("repo", T.StringType()),
+        T.StructField("sampled_at", T.TimestampType()),
+        T.StructField("stargazers_count", T.LongType()),
+        T.StructField("epoch", T.LongType()),
+    ]
+)
+
+
+def current_log(spark: SparkSession, store: str) -> DataFrame | None:
+    """Per repository, the log rows of its newest part.
+
+    A batch replayed after a crash may have logged its part twice; both
+    copies hold the same rows, so the newest rows are taken once.
+    """
+    rows = sinks.read_accumulated(spark, store, _PART_SCHEMA)
+    if rows is None:
+        return None
+    newest = F.max("epoch").over(Window.partitionBy("repo"))
+    return rows.withColumn("_newest", newest).where(F.col("epoch") == F.col("_newest")).select(*LOG_COLS).distinct()
+
+
 def maintain_change_log(
     spark: SparkSession,
     samples: DataFrame,
@@ -30,6 +58,7 @@ def maintain_change_log(
     state: str,
     checkpoint: str,
     stop_after_batches: int | None = None,
+    compact_every: int = 50,
 ) -> DataFrame:
     """Keep the change-only log at ``store``; ``state`` holds the distinct samples."""
 
@@ -39,15 +68,13 @@ def maintain_change_log(
         touched = new.select("repo").distinct()
         all_samples = spark.read.parquet(state).select(*LOG_COLS)
         recomputed = change_only_log(all_samples.join(touched, "repo", "left_semi")).select(*LOG_COLS)
-        current = sinks.read_latest(spark, store)
-        if current is None:
-            merged = recomputed
-        else:
-            merged = current.join(touched, "repo", "left_anti").unionByName(recomputed)
-        sinks.publish(merged, store, replaces=current is not None, note=f"epoch {epoch}")
+        sinks.append_part(recomputed.withColumn("epoch", F.lit(epoch).cast("long")), store, note=f"epoch {epoch}")
+        if compact_every and (epoch + 1) % compact_every == 0:
+            merged = current_log(spark, store).withColumn("epoch", F.lit(epoch).cast("long"))
+            sinks.compact(merged, store, note=f"compaction after epoch {epoch}")
 
     run_available(samples, on_batch, checkpoint, stop_after_batches=stop_after_batches)
-    latest = sinks.read_latest(spark, store)
+    latest = current_log(spark, store)
     if latest is None:
         try:
             return change_only_log(spark.read.parquet(state)).select(*LOG_COLS)

@@ -1,12 +1,11 @@
-"""Shared pieces of the streaming jobs: sources, runs and upserts."""
+"""Shared pieces of the streaming jobs: file stream sources and bounded runs."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapseries.sources import sinks
 from snapseries.sources.tables import SCHEMAS
 
 
@@ -66,15 +65,3 @@ def run_available(
                 raise query.exception()
     finally:
         query.stop()
-
-
-def upsert(spark: SparkSession, updates: DataFrame, store: str, keys: Sequence[str], note: str) -> None:
-    """Replace the rows of ``keys`` present in ``updates`` and publish a new version."""
-    current = sinks.read_latest(spark, store)
-    if current is None:
-        merged = updates
-    else:
-        merged = current.join(updates.select(*keys), list(keys), "left_anti").unionByName(
-            updates.select(*current.columns)
-        )
-    sinks.publish(merged, store, replaces=current is not None, note=note)

@@ -1,8 +1,10 @@
 """Daily maxima maintained by a streaming aggregation.
 
 A stateful ``groupBy(key, day).agg(max)`` runs in update mode: each batch
-emits the keys whose maximum changed, and the sink upserts them into the
-versioned table.  The state store and the stream's offsets live in the
+emits the keys whose maximum changed, and the sink appends them to the
+versioned table as a logged part.  Maxima only grow, so a reader takes the
+per-key maximum over the last full version and its parts; a batch writes
+only the keys it changed.  The state store and the stream's offsets live in the
 checkpoint, so a stop and restart neither loses nor double-counts input.
 There is no watermark, so no row is dropped for lateness; repeated rows
 leave a maximum unchanged.
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from snapseries.functions.timecols import utc_midnight
 from snapseries.session import prepare, run_folder
 from snapseries.sources import sinks
-from snapseries.streaming.common import run_available, table_stream, upsert
+from snapseries.streaming.common import run_available, table_stream
 
 
 def maintain_daily_max(
@@ -28,6 +30,7 @@ def maintain_daily_max(
     store: str,
     checkpoint: str,
     stop_after_batches: int | None = None,
+    compact_every: int = 50,
 ) -> DataFrame:
     """Keep per (keys, UTC day of ``time_col``) the maximum of each value column.
 
@@ -37,11 +40,21 @@ def maintain_daily_max(
         *[F.max(src).alias(out) for src, out in values.items()]
     )
 
+    out_schema = daily.schema
+
+    def current() -> DataFrame:
+        rows = sinks.read_accumulated(spark, store, out_schema)
+        if rows is None:
+            return spark.createDataFrame([], out_schema)
+        return rows.groupBy(*keys, "time").agg(*[F.max(out).alias(out) for out in values.values()])
+
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        upsert(spark, batch, store, [*keys, "time"], note=f"epoch {epoch}")
+        sinks.append_part(batch, store, note=f"epoch {epoch}")
+        if compact_every and (epoch + 1) % compact_every == 0:
+            sinks.compact(current(), store, note=f"compaction after epoch {epoch}")
 
     run_available(daily, on_batch, checkpoint, output_mode="update", stop_after_batches=stop_after_batches)
-    return sinks.read_latest(spark, store)
+    return current()
 
 
 def stream_counter_daily_max(spark: SparkSession, root: str) -> DataFrame:

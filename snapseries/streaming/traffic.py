@@ -1,12 +1,16 @@
 """Keep the daily traffic table current as fragments land.
 
 Fragments are read as a file stream.  Each micro-batch lists the snapshots
-in it that hold a day after their snapshot time, merges the good rows into
-the stored aggregate by per-column maximum and publishes the result as a
-new version.  No watermark is used: a watermark is global, so a backfill or
-a snapshot landing a year late would be dropped, while the maximum merge
-accepts data of any lateness.  Replaying a batch after a crash is harmless,
-because the maximum is idempotent.
+in it that hold a day after their snapshot time, reduces its good rows to
+daily maxima and appends them to the stored aggregate as a logged part
+(:func:`snapseries.sources.sinks.append_part`); readers merge the last full
+version and its parts by per-column maximum.  A batch therefore writes only
+its own days, however large the table; every ``compact_every`` batches the
+parts are folded into a new full version.  No watermark is used: a
+watermark is global, so a backfill or a snapshot landing a year late would
+be dropped, while the maximum merge accepts data of any lateness.
+Replaying a batch after a crash is harmless, because the maximum is
+idempotent.
 
 A snapshot is checked within the batch that carries it, so a snapshot's
 rows are expected to land together (one delivery per file), as the
@@ -21,12 +25,20 @@ from pyspark.sql import functions as F
 from snapseries.operators import reconcile as rc
 from snapseries.session import prepare, run_folder
 from snapseries.sources import sinks
-from snapseries.sources.tables import METRICS, Tables
+from snapseries.sources.tables import METRICS, SCHEMAS, Tables
 from snapseries.streaming.common import run_available, table_stream
 
 TRAFFIC_COLS = ["repo", "time", *METRICS]
 
 
+def current_table(spark: SparkSession, store: str) -> DataFrame | None:
+    """The maintained daily table: last full version and later parts merged by maximum."""
+    rows = sinks.read_accumulated(spark, store, SCHEMAS["prior_traffic"])
+    if rows is None:
+        return None
+    return rows.groupBy("repo", "time").agg(*[F.max(m).alias(m) for m in METRICS]).select(*TRAFFIC_COLS)
+
+
 def merge_stream(
     spark: SparkSession,
     fragments: DataFrame,
@@ -35,11 +47,12 @@ def merge_stream(
     checkpoint: str,
     future_log: str,
     stop_after_batches: int | None = None,
+    compact_every: int = 50,
 ) -> DataFrame:
-    """Fold a fragment stream into the versioned aggregate at ``store``.
+    """Fold a fragment stream into the aggregate at ``store``.
 
     ``prior`` seeds an empty store.  Snapshots holding a future day are
-    appended to ``future_log``.  Returns the latest published table.
+    appended to ``future_log``.  Returns the maintained table.
     """
     if prior is not None and sinks.latest_version(spark, store) is None:
         sinks.publish(prior.select(*TRAFFIC_COLS), store, replaces=False, note="initial aggregate")
@@ -48,14 +61,15 @@ def merge_stream(
         batch = batch.persist()
         try:
             rc.future_snapshots(batch).withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(future_log)
-            previous = sinks.read_latest(spark, store)
-            merged = rc.traffic_history(batch, previous).select(*TRAFFIC_COLS)
-            sinks.publish(merged, store, replaces=previous is not None, note=f"epoch {epoch}")
+            daily = rc.reconcile_fragments(rc.good_fragments(batch)).select(*TRAFFIC_COLS)
+            sinks.append_part(daily, store, note=f"epoch {epoch}")
         finally:
             batch.unpersist()
+        if compact_every and (epoch + 1) % compact_every == 0:
+            sinks.compact(current_table(spark, store), store, note=f"compaction after epoch {epoch}")
 
     run_available(fragments, on_batch, checkpoint, stop_after_batches=stop_after_batches)
-    return sinks.read_latest(spark, store)
+    return current_table(spark, store)
 
 
 def future_snapshots_listed(spark: SparkSession, future_log: str) -> DataFrame:

@@ -65,7 +65,8 @@ def test_traffic_stream_equals_batch_across_a_restart(spark, sf001, scratch):
     # Snapshots land whole, one delivery per file: cut by landing time.
     frags = t.traffic_fragments
     split_into_files(spark, frags, "traffic_fragments", folder, ["landed_at", "repo", "snapshot_time"], 6)
-    args = dict(prior=t.prior_traffic, store=f"{scratch}/store", checkpoint=f"{scratch}/cp", future_log=f"{scratch}/future")
+    args = dict(prior=t.prior_traffic, store=f"{scratch}/store", checkpoint=f"{scratch}/cp", future_log=f"{scratch}/future",
+                compact_every=2)
     stream_traffic.merge_stream(spark, folder_stream(spark, folder, "traffic_fragments", 1), stop_after_batches=2, **args)
     out = stream_traffic.merge_stream(spark, folder_stream(spark, folder, "traffic_fragments", 1), **args)
     batch = traffic.history_from(frags, t.prior_traffic)
@@ -81,7 +82,7 @@ def test_daily_max_stream_survives_a_restart(spark, sf001, scratch):
     # Arrival order differs from time order: files cut by count, not by time.
     split_into_files(spark, t.star_samples, "star_samples", folder, ["stargazers_count"], 5)
     kwargs = dict(keys=["repo"], time_col="sampled_at", values={"stargazers_count": "stars"},
-                  store=f"{scratch}/store", checkpoint=f"{scratch}/cp")
+                  store=f"{scratch}/store", checkpoint=f"{scratch}/cp", compact_every=3)
     daily_max.maintain_daily_max(spark, folder_stream(spark, folder, "star_samples", 1), stop_after_batches=2, **kwargs)
     out = daily_max.maintain_daily_max(spark, folder_stream(spark, folder, "star_samples", 1), **kwargs)
     from snapseries.operators.counters import resample_daily
