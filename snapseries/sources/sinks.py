@@ -58,21 +58,29 @@ def versions(spark: SparkSession, store: str) -> DataFrame | None:
         return None
 
 
-def latest_version(spark: SparkSession, store: str) -> tuple[int, str] | None:
-    """(version, path) of the newest complete version, or None."""
+def _log_entries(spark: SparkSession, store: str) -> list:
     log = versions(spark, store)
-    if log is None:
+    return [] if log is None else log.select("version", "path", "kind").collect()
+
+
+def _latest_full(entries: list) -> tuple[int, str] | None:
+    fulls = [e for e in entries if e["kind"] == FULL]
+    if not fulls:
         return None
-    row = log.where(F.col("kind") == FULL).orderBy(F.col("version").desc()).select("version", "path").first()
-    return None if row is None else (row["version"], row["path"])
+    top = max(fulls, key=lambda e: e["version"])
+    return top["version"], top["path"]
 
 
-def _next_version(spark: SparkSession, store: str) -> int:
-    log = versions(spark, store)
-    top = None if log is None else log.agg(F.max("version")).first()[0]
+def _next_after(entries: list) -> int:
+    top = max((e["version"] for e in entries), default=None)
     return max(int(time.time() * 1000), (top + 1) if top is not None else 0)
 
 
+def latest_version(spark: SparkSession, store: str) -> tuple[int, str] | None:
+    """(version, path) of the newest complete version, or None."""
+    return _latest_full(_log_entries(spark, store))
+
+
 def _log(spark: SparkSession, store: str, version: int, path: str, note: str, kind: str) -> None:
     spark.createDataFrame([(version, path, note, kind)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
         _log_path(store)
@@ -102,10 +110,11 @@ def publish(
     cannot wipe history.
     """
     spark = df.sparkSession
-    current = latest_version(spark, store)
+    entries = _log_entries(spark, store)
+    current = _latest_full(entries)
     if current is not None and not replaces:
         raise StoreExistsError(f"{store} already holds version {current[0]}; name it as the previous aggregate")
-    version = _next_version(spark, store)
+    version = _next_after(entries)
     path = f"{store.rstrip('/')}/v={version}-{uuid.uuid4().hex[:8]}"
     out = df.sortWithinPartitions(*sort_within) if sort_within else df
     out.write.mode("errorifexists").parquet(path)
@@ -116,7 +125,7 @@ def publish(
 def append_part(df: DataFrame, store: str, note: str = "") -> str:
     """Write ``df`` as a part of the store, visible to readers once logged."""
     spark = df.sparkSession
-    version = _next_version(spark, store)
+    version = _next_after(_log_entries(spark, store))
     path = f"{store.rstrip('/')}/p={version}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(path)
     _log(spark, store, version, path, note, PART)
@@ -129,10 +138,9 @@ def read_accumulated(spark: SparkSession, store: str, schema: T.StructType) -> D
     Rows are not merged here; the caller reduces them by its key (for
     example a per-key maximum).  None when the store is empty.
     """
-    log = versions(spark, store)
-    if log is None:
+    entries = _log_entries(spark, store)
+    if not entries:
         return None
-    entries = log.select("version", "path", "kind").collect()
     fulls = [e for e in entries if e["kind"] == FULL]
     since = max((e["version"] for e in fulls), default=-1)
     paths = [e["path"] for e in entries if (e["kind"] == FULL and e["version"] == since) or
