@@ -171,3 +171,19 @@ def append_snapshot(df: DataFrame, root: str, kind: str) -> bool:
         .parquet(f"{root.rstrip('/')}/{kind}")
     )
     return True
+
+
+def replace_keys(df: DataFrame, store: str, keys: list[str], note: str = "") -> str:
+    """Publish a version in which the key groups present in ``df`` are replaced.
+
+    Rows of keys absent from ``df`` are carried over from the current
+    version; a key present in ``df`` keeps exactly its new rows.  The key
+    list of ``df`` is small next to the table, and the anti join that drops
+    the replaced keys is planned by Spark (broadcast when it measures small).
+    """
+    spark = df.sparkSession
+    current = read_latest(spark, store)
+    if current is None:
+        return publish(df, store, replaces=False, note=note)
+    kept = current.join(df.select(*keys).distinct(), keys, "left_anti")
+    return publish(kept.unionByName(df.select(*current.columns)), store, replaces=True, note=note)
