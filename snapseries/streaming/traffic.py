@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from snapseries.operators import reconcile as rc
 from snapseries.session import prepare, run_folder
 from snapseries.sources import sinks
+from snapseries.sources import snapshot_files as sf
 from snapseries.sources.tables import METRICS, SCHEMAS, Tables
 from snapseries.streaming.common import run_available, table_stream
 
@@ -72,6 +73,46 @@ def merge_stream(
     return current_table(spark, store)
 
 
+def merge_file_stream(
+    spark: SparkSession,
+    folder: str,
+    prior: DataFrame | None,
+    store: str,
+    checkpoint: str,
+    violations_log: str,
+    future_log: str,
+    max_files_per_trigger: int | None = None,
+    stop_after_batches: int | None = None,
+    compact_every: int = 50,
+) -> DataFrame:
+    """Keep the daily table current from fragment CSV files landing in ``folder``.
+
+    Each micro-batch of new files is checked (files breaking the declared
+    layout are listed in ``violations_log`` and give no rows), parsed by
+    column name, and folded in like the table stream.
+    """
+    if prior is not None and sinks.latest_version(spark, store) is None:
+        sinks.publish(prior.select(*TRAFFIC_COLS), store, replaces=False, note="initial aggregate")
+    files = sf.stream_files(spark, folder, f"_{sf.FRAGMENT}.csv", max_files_per_trigger)
+
+    def on_batch(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        try:
+            sf.schema_violations(batch).withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(violations_log)
+            fragments = sf.scan_fragments(batch).persist()
+            rc.future_snapshots(fragments).withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(future_log)
+            daily = rc.reconcile_fragments(rc.good_fragments(fragments)).select(*TRAFFIC_COLS)
+            sinks.append_part(daily, store, note=f"epoch {epoch}")
+            fragments.unpersist()
+        finally:
+            batch.unpersist()
+        if compact_every and (epoch + 1) % compact_every == 0:
+            sinks.compact(current_table(spark, store), store, note=f"compaction after epoch {epoch}")
+
+    run_available(files, on_batch, checkpoint, stop_after_batches=stop_after_batches)
+    return current_table(spark, store)
+
+
 def future_snapshots_listed(spark: SparkSession, future_log: str) -> DataFrame:
     """Snapshots the stream set aside, each once (replays may list one twice)."""
     return spark.read.parquet(future_log).select("repo", "snapshot_time", "max_time", "rows").distinct()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 import pytest
 
 from snapseries.operators import reconcile as rc
@@ -102,3 +103,43 @@ def test_change_log_stream_handles_any_arrival_order(spark, sf001, scratch):
     want = change_only_log(t.star_samples)
     assert out.count() == want.count()
     assert out.exceptAll(want.select(*out.columns)).count() == 0
+
+
+def write_files(spark, files_df, folder):
+    for r in files_df.collect():
+        target = os.path.join(folder, r["path"])
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "w", newline="") as fh:
+            fh.write(r["body"])
+
+
+def test_fragment_file_stream_equals_batch_parse(spark, sf001, scratch):
+    from snapseries.sources import snapshot_files as sf
+
+    t = Tables(spark, sf001)
+    folder = f"{scratch}/landing"
+    write_files(spark, t.snapshot_files, folder)
+    args = dict(prior=t.prior_traffic, store=f"{scratch}/store", checkpoint=f"{scratch}/cp",
+                violations_log=f"{scratch}/violations", future_log=f"{scratch}/future", max_files_per_trigger=10)
+    stream_traffic.merge_file_stream(spark, folder, stop_after_batches=2, **args)
+    out = stream_traffic.merge_file_stream(spark, folder, **args)
+    want = traffic.history_from(sf.scan_fragments(t.snapshot_files), t.prior_traffic)
+    assert out.count() == want.count()
+    assert out.exceptAll(want.select(*out.columns)).count() == 0
+    listed = spark.read.parquet(f"{scratch}/violations").select("path", "reason").distinct()
+    fragment_violations = sf.schema_violations(t.snapshot_files).where(F.col("path").endswith("fragment.csv"))
+    assert sorted(listed.collect()) == sorted(fragment_violations.collect())
+
+
+def test_series_files_round_trip(spark, sf001, scratch):
+    from snapseries.sources import snapshot_files as sf
+
+    daily = traffic.history_from(Tables(spark, sf001).traffic_fragments, Tables(spark, sf001).prior_traffic)
+    metrics = ["clones_total", "clones_unique", "views_total", "views_unique"]
+    sf.write_series(daily, f"{scratch}/series", metrics)
+    files = sf.files_from_dir(spark, f"{scratch}/series", ".csv")
+    # Each written file carries the repo as a column; read it back by name.
+    back = sf.read_series(files.withColumn("repo", F.lit(None).cast("string")), metrics, keys=())
+    assert back.count() == daily.count()
+    with_repo = spark.read.option("header", "true").csv(f"{scratch}/series").select("repo").distinct().count()
+    assert with_repo == daily.select("repo").distinct().count()
