@@ -121,6 +121,26 @@ def rank_entities(daily: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     return ranked(daily, keys).groupBy(*keys, "entity").agg(F.max("peak").alias("peak"), F.min("rank").alias("rank"))
 
 
+def leader_share(ranked_daily: DataFrame, n: int = LEADERS, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Each of the ``n`` leaders' summed daily counts and share of all listed entities.
+
+    ``views_unique_sum`` adds the leader's daily maxima of the 14-day unique
+    count over its ``days`` with a value; ``share`` divides it by the same
+    sum over every entity the key ever listed (null when that is 0 or
+    unknown).  The key total is a window on the ranked rows' own
+    partitioning, so no further shuffle is needed.
+    """
+    total = F.sum("views_unique").over(Window.partitionBy(*keys))
+    led = ranked_daily.withColumn("_total", total).where(F.col("rank") <= n)
+    sums = led.groupBy(*keys, "rank", "entity").agg(
+        F.count("views_unique").alias("days"),
+        F.coalesce(F.sum("views_unique"), F.lit(0)).cast("long").alias("views_unique_sum"),
+        F.max("_total").alias("_total"),
+    )
+    share = F.try_divide(F.col("views_unique_sum").cast("double"), F.col("_total").cast("double"))
+    return sums.select(*keys, "rank", "entity", "days", "views_unique_sum", share.alias("share"))
+
+
 def top_entities(ranks: DataFrame, n: int = LEADERS) -> DataFrame:
     """The first ``n`` ranked entities per key."""
     return ranks.where(F.col("rank") <= n)

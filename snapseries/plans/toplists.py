@@ -64,6 +64,19 @@ def top_paths(spark: SparkSession, root: str) -> DataFrame:
     return leader_series(_top(spark, root), "path")
 
 
+def referrer_share(spark: SparkSession, root: str) -> DataFrame:
+    """How much of a repository's listed referral traffic its seven leading referrers bring.
+
+    Per leader (ranked as in :func:`top_referrers`): the days it was listed
+    with a value, the sum of its daily unique counts and that sum's share of
+    the sum over every referrer the repository ever listed.
+    """
+    share = ld.leader_share(leader_tables(_top(spark, root)).ranked)
+    return share.where(F.col("entity_type") == "referrer").select(
+        "repo", "rank", "entity", "days", "views_unique_sum", "share"
+    )
+
+
 def entity_daily_max(spark: SparkSession, root: str) -> DataFrame:
     """Per entity and UTC day: the highest trailing views seen that day (names as given)."""
     return ld.entity_daily_max(_top(spark, root)).select(

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from snapseries.functions.timecols import MICROS_PER_DAY
+from snapseries.operators import counters as ct
 from snapseries.plans import growth, traffic
-from snapseries.sources.tables import METRICS
+from snapseries.session import prepare
+from snapseries.sources.tables import METRICS, Tables
 
 TRAILING_DAYS = 14
 
@@ -61,3 +63,23 @@ def star_growth_monthly(spark: SparkSession, root: str) -> DataFrame:
     )
     prev = F.lag("stars").over(Window.partitionBy("repo").orderBy("month"))
     return monthly.select("repo", "month", "stars", (F.col("stars") - prev).alias("gained"))
+
+
+def fork_growth_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Forks per repository and UTC month with forks: the total at month end and the gain.
+
+    ``forks`` is the running count of distinct forks at the end of the
+    month, the highest daily fork total of that month; ``gained`` is the
+    difference to the previous month with forks (null for the first).
+    Forks are counted per month with a partial aggregate and summed over
+    the months of each repository, so no step numbers single forks.
+    """
+    t = Tables(prepare(spark), root)
+    forks = ct.distinct_forks(t.fork_events).where(F.col("created_at").isNotNull())
+    per_month = forks.groupBy("repo", F.date_trunc("month", "created_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("_new")
+    )
+    w = Window.partitionBy("repo").orderBy("month")
+    total = F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("long")
+    gained = F.when(F.row_number().over(w) > 1, F.col("_new"))
+    return per_month.select("repo", "month", total.alias("forks"), gained.cast("long").alias("gained"))
