@@ -3,8 +3,9 @@
 A stateful ``groupBy(key, day).agg(max)`` runs in update mode: each batch
 emits the keys whose maximum changed, and the sink appends them to the
 versioned table as a logged part.  Maxima only grow, so a reader takes the
-per-key maximum over the last full version and its parts; a batch writes
-only the keys it changed.  The state store and the stream's offsets live in the
+per-key maximum over the newest month folders and later parts; a batch
+writes only the keys it changed, and a compaction rewrites only the months
+its parts touch.  The state store and the stream's offsets live in the
 checkpoint, so a stop and restart neither loses nor double-counts input.
 There is no watermark, so no row is dropped for lateness; repeated rows
 leave a maximum unchanged.
@@ -42,16 +43,17 @@ def maintain_daily_max(
 
     out_schema = daily.schema
 
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, "time").agg(*[F.max(out).alias(out) for out in values.values()])
+
     def current() -> DataFrame:
         rows = sinks.read_accumulated(spark, store, out_schema)
-        if rows is None:
-            return spark.createDataFrame([], out_schema)
-        return rows.groupBy(*keys, "time").agg(*[F.max(out).alias(out) for out in values.values()])
+        return spark.createDataFrame([], out_schema) if rows is None else merge(rows)
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
         sinks.append_part(batch, store, note=f"epoch {epoch}")
         if compact_every and (epoch + 1) % compact_every == 0:
-            sinks.compact(current(), store, note=f"compaction after epoch {epoch}")
+            sinks.compact_months(spark, store, out_schema, merge, note=f"compaction after epoch {epoch}")
 
     run_available(daily, on_batch, checkpoint, output_mode="update", stop_after_batches=stop_after_batches)
     return current()

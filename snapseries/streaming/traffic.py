@@ -6,7 +6,7 @@ daily maxima and appends them to the stored aggregate as a logged part
 (:func:`snapseries.sources.sinks.append_part`); readers merge the last full
 version and its parts by per-column maximum.  A batch therefore writes only
 its own days, however large the table; every ``compact_every`` batches the
-parts are folded into a new full version.  No watermark is used: a
+parts are folded into new folders of just the months they touch.  No watermark is used: a
 watermark is global, so a backfill or a snapshot landing a year late would
 be dropped, while the maximum merge accepts data of any lateness.
 Replaying a batch after a crash is harmless, because the maximum is
@@ -32,12 +32,14 @@ from snapseries.streaming.common import run_available, table_stream
 TRAFFIC_COLS = ["repo", "time", *METRICS]
 
 
+def _merge_daily(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("repo", "time").agg(*[F.max(m).alias(m) for m in METRICS]).select(*TRAFFIC_COLS)
+
+
 def current_table(spark: SparkSession, store: str) -> DataFrame | None:
-    """The maintained daily table: last full version and later parts merged by maximum."""
+    """The maintained daily table: newest month folders and later parts merged by maximum."""
     rows = sinks.read_accumulated(spark, store, SCHEMAS["prior_traffic"])
-    if rows is None:
-        return None
-    return rows.groupBy("repo", "time").agg(*[F.max(m).alias(m) for m in METRICS]).select(*TRAFFIC_COLS)
+    return None if rows is None else _merge_daily(rows)
 
 
 def merge_stream(
@@ -56,7 +58,7 @@ def merge_stream(
     appended to ``future_log``.  Returns the maintained table.
     """
     if prior is not None and sinks.latest_version(spark, store) is None:
-        sinks.publish(prior.select(*TRAFFIC_COLS), store, replaces=False, note="initial aggregate")
+        sinks.publish_months(prior.select(*TRAFFIC_COLS), store, replaces=False, note="initial aggregate")
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
@@ -67,7 +69,9 @@ def merge_stream(
         finally:
             batch.unpersist()
         if compact_every and (epoch + 1) % compact_every == 0:
-            sinks.compact(current_table(spark, store), store, note=f"compaction after epoch {epoch}")
+            sinks.compact_months(
+                spark, store, SCHEMAS["prior_traffic"], _merge_daily, note=f"compaction after epoch {epoch}"
+            )
 
     run_available(fragments, on_batch, checkpoint, stop_after_batches=stop_after_batches)
     return current_table(spark, store)
@@ -92,7 +96,7 @@ def merge_file_stream(
     column name, and folded in like the table stream.
     """
     if prior is not None and sinks.latest_version(spark, store) is None:
-        sinks.publish(prior.select(*TRAFFIC_COLS), store, replaces=False, note="initial aggregate")
+        sinks.publish_months(prior.select(*TRAFFIC_COLS), store, replaces=False, note="initial aggregate")
     files = sf.stream_files(spark, folder, f"_{sf.FRAGMENT}.csv", max_files_per_trigger)
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
@@ -107,7 +111,9 @@ def merge_file_stream(
         finally:
             batch.unpersist()
         if compact_every and (epoch + 1) % compact_every == 0:
-            sinks.compact(current_table(spark, store), store, note=f"compaction after epoch {epoch}")
+            sinks.compact_months(
+                spark, store, SCHEMAS["prior_traffic"], _merge_daily, note=f"compaction after epoch {epoch}"
+            )
 
     run_available(files, on_batch, checkpoint, stop_after_batches=stop_after_batches)
     return current_table(spark, store)

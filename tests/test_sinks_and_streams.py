@@ -143,3 +143,36 @@ def test_series_files_round_trip(spark, sf001, scratch):
     assert back.count() == daily.count()
     with_repo = spark.read.option("header", "true").csv(f"{scratch}/series").select("repo").distinct().count()
     assert with_repo == daily.select("repo").distinct().count()
+
+
+def test_month_compaction_rewrites_only_touched_months(spark, scratch):
+    import datetime as dt
+
+    from pyspark.sql import types as T
+
+    store = f"{scratch}/store"
+    schema = T.StructType([T.StructField("repo", T.StringType()), T.StructField("time", T.TimestampType()),
+                           T.StructField("v", T.LongType())])
+
+    def day(m, d):
+        return dt.datetime(2024, m, d)
+
+    def merge(rows):
+        return rows.groupBy("repo", "time").agg(F.max("v").alias("v"))
+
+    base = [("o/a", day(1, 5), 1), ("o/a", day(2, 5), 2), ("o/a", day(3, 5), 3), ("o/b", None, 4)]
+    sinks.publish_months(spark.createDataFrame(base, schema), store, replaces=False)
+    with pytest.raises(sinks.StoreExistsError):
+        sinks.publish_months(spark.createDataFrame(base, schema), store, replaces=False)
+    sinks.append_part(spark.createDataFrame([("o/a", day(2, 5), 9), ("o/a", day(2, 6), 1)], schema), store)
+    sinks.append_part(spark.createDataFrame([("o/b", None, 7)], schema), store)
+    assert sorted(sinks.compact_months(spark, store, schema, merge)) == ["2024-02-01", sinks.NULL_PARTITION]
+    newest = max((r["version"], r["path"]) for r in sinks.versions(spark, store).where("kind = 'month'").collect())
+    written = {os.path.basename(p) for p in os.listdir(os.path.dirname(newest[1])) if p.startswith("_month=")}
+    assert written == {"_month=2024-02-01", f"_month={sinks.NULL_PARTITION}"}
+    want = [("o/a", day(1, 5), 1), ("o/a", day(2, 5), 9), ("o/a", day(2, 6), 1), ("o/a", day(3, 5), 3), ("o/b", None, 7)]
+    got = merge(sinks.read_accumulated(spark, store, schema)).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+    assert sorted(map(tuple, sinks.read_latest(spark, store).collect()), key=str) == sorted(want, key=str)
+    # Nothing pending: a second compaction writes nothing.
+    assert sinks.compact_months(spark, store, schema, merge) == []
