@@ -173,6 +173,20 @@ def series_extent(series: DataFrame, keys: Sequence[str] = KEYS, points: int = 1
     )
 
 
+def thinned_span(extent: DataFrame, above: int, keys: Sequence[str] = KEYS) -> DataFrame:
+    """First and last time of a series after thinning, from its extent alone.
+
+    ``extent`` is :func:`series_extent`'s output.  The newest point labels
+    the last bin, so the last time is ``hi``; the first is the label of
+    ``lo`` when the series has more than ``above`` points, else ``lo``.
+    Reports that only need where a displayed series starts and ends use
+    this instead of thinning every point.
+    """
+    label = end_anchored_label("lo", "hi", F.col("width_hours") * F.lit(MICROS_PER_HOUR))
+    first = F.when(F.col("points") > above, label).otherwise(F.col("lo"))
+    return extent.select(*keys, first.alias("first"), F.col("hi").alias("last"))
+
+
 def downsample_adaptive(
     series: DataFrame,
     value: str,

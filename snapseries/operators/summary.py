@@ -66,9 +66,12 @@ def time_extent(named_series: dict[str, DataFrame], keys: Sequence[str] = KEYS)
     Each series contributes its per-key extent (a partial aggregate), so the
     union that is grouped holds one row per key and series.
     """
-    parts = [
-        extent(df, keys=keys).withColumn("series_name", F.lit(name)) for name, df in named_series.items()
-    ]
+    return time_extent_of({name: extent(df, keys=keys) for name, df in named_series.items()}, keys)
+
+
+def time_extent_of(named_extents: dict[str, DataFrame], keys: Sequence[str] = KEYS) -> DataFrame:
+    """:func:`time_extent` from per-key extents (keys, first, last), one row per key and series."""
+    parts = [df.withColumn("series_name", F.lit(name)) for name, df in named_extents.items()]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)

@@ -55,6 +55,17 @@ def fork_history_thinned(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def star_span(t: Tables) -> DataFrame:
+    """Per repository: first and last time of :func:`star_history_thinned`."""
+    return ct.thinned_span(ct.series_extent(spliced_stars(t)), STAR_GATE)
+
+
+def fork_span(t: Tables) -> DataFrame:
+    """Per repository: first and last time of :func:`fork_history_thinned`."""
+    forks = ct.distinct_forks(t.fork_events).where(F.col("repo").isNotNull())
+    return ct.thinned_span(ct.series_extent(forks.withColumnRenamed("created_at", "time")), FORK_GATE)
+
+
 def cumulative_events(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct star numbered per repository by starred_at, then user_id."""
     t = Tables(prepare(spark), root)

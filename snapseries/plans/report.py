@@ -99,27 +99,32 @@ def traffic_quality_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _growth_points(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the thinned star and fork series: (repo, time)."""
-    stars = growth.star_history_thinned(spark, root).select("repo", "time")
-    forks = growth.fork_history_thinned(spark, root).select("repo", "time")
-    return stars.unionByName(forks)
+def _growth_spans(t: Tables) -> DataFrame:
+    """First and last time of the thinned star and fork series: (repo, first, last), a row per series."""
+    return growth.star_span(t).unionByName(growth.fork_span(t))
 
 
 def time_extent(spark: SparkSession, root: str) -> DataFrame:
-    """Earliest and latest date over traffic, thinned star and thinned fork series."""
-    return sm.time_extent(
+    """Earliest and latest date over traffic, thinned star and thinned fork series.
+
+    The thinned series' ends come from their per-repository extents, so
+    no point is thinned just to be thrown away.
+    """
+    t = Tables(prepare(spark), root)
+    return sm.time_extent_of(
         {
-            "traffic": traffic.traffic_history(spark, root).select("repo", "time"),
-            "stars": growth.star_history_thinned(spark, root).select("repo", "time"),
-            "forks": growth.fork_history_thinned(spark, root).select("repo", "time"),
+            "traffic": sm.extent(traffic.traffic_history(spark, root)),
+            "stars": growth.star_span(t),
+            "forks": growth.fork_span(t),
         }
     ).select("repo", "first_date", "last_date", "series")
 
 
 def starts_before_traffic(spark: SparkSession, root: str) -> DataFrame:
     """Whether star or fork history starts strictly before traffic history."""
-    return sm.starts_before(_growth_points(spark, root), traffic.traffic_history(spark, root).select("repo", "time"))
+    t = Tables(prepare(spark), root)
+    growth_starts = _growth_spans(t).select("repo", F.col("first").alias("time"))
+    return sm.starts_before(growth_starts, traffic.traffic_history(spark, root).select("repo", "time"))
 
 
 def repo_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -133,8 +138,8 @@ def repo_summary(spark: SparkSession, root: str) -> DataFrame:
     daily = traffic.traffic_history(spark, root)
     totals = sm.traffic_totals(daily).drop("days")
     traffic_span = daily.groupBy("repo").agg(F.min("time").alias("_t_first"), F.max("time").alias("_t_last"))
-    growth_span = _growth_points(spark, root).groupBy("repo").agg(
-        F.min("time").alias("_g_first"), F.max("time").alias("_g_last")
+    growth_span = _growth_spans(t).groupBy("repo").agg(
+        F.min("first").alias("_g_first"), F.max("last").alias("_g_last")
     )
     ranks = toplists.leader_tables(t.top_snapshots).ranks
     labels = ld.ranked_label(ranks).groupBy("repo").agg(

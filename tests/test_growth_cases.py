@@ -109,3 +109,22 @@ def test_two_level_numbering_equals_one_window(spark):
     got = number_in_order(df, ["repo"], ["time", "id"], "n")
     got = previous_value(got, ["repo"], ["time", "id"], "id", "prev")
     assert sorted(got.select("repo", "id", "n", "prev").collect()) == sorted(want.select("repo", "id", "n", "prev").collect())
+
+
+def test_thinned_span_equals_the_ends_of_the_thinned_series(spark):
+    rng = random.Random(7)
+    base = ts("2021-03-01")
+    rows = []
+    for k, n in enumerate([1, 49, 50, 51, 80, 81, 400]):
+        times = sorted(base + dt.timedelta(minutes=rng.randrange(0, 60 * 24 * 900)) for _ in range(n))
+        rows += [(f"o/r{k}", t, i + 1, i) for i, t in enumerate(times)]
+    rows.append(("o/nulls", None, 1, 0))
+    df = spark.createDataFrame(rows, "repo string, time timestamp, value long, tiebreak long")
+    for above in (50, 80):
+        span = ct.thinned_span(ct.series_extent(df), above)
+        for thinned in (
+            ct.downsample_adaptive(df, "value", above),
+            ct.thinned_running_count(df, "time", "tiebreak", "value", above),
+        ):
+            want = thinned.groupBy("repo").agg(F.min("time").alias("first"), F.max("time").alias("last"))
+            assert sorted(span.collect()) == sorted(want.collect())
