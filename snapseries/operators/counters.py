@@ -35,10 +35,18 @@ def distinct_stars(star_events: DataFrame) -> DataFrame:
 
 
 def cumulative_events(
-    events: DataFrame, time_col: str, tiebreak: str, out_col: str, keys: Sequence[str] = KEYS
+    events: DataFrame,
+    time_col: str,
+    tiebreak: str,
+    out_col: str,
+    keys: Sequence[str] = KEYS,
+    upto: int | None = None,
 ) -> DataFrame:
-    """Running count per key in (time, tie-breaker) order; equal times get different counts."""
-    return number_in_order(events, keys, [time_col, tiebreak], out_col)
+    """Running count per key in (time, tie-breaker) order; equal times get different counts.
+
+    With ``upto``, only the first ``upto`` events of each key are returned.
+    """
+    return number_in_order(events, keys, [time_col, tiebreak], out_col, upto=upto)
 
 
 def distinct_forks(fork_events: DataFrame) -> DataFrame:
@@ -126,14 +134,15 @@ def star_series(
     stored daily curve; otherwise nothing.  Samples strictly after the last
     base time (all of them without a base) continue the series.
 
-    Stars are numbered in two levels (no task holds a whole repository).
+    Stars are numbered in two levels (no task holds a whole repository),
+    and days that start past the cap are dropped before numbering.
     After the cap a repository has at most ``cap`` event points plus one
     point per stored day and per sample, so the choice of base and the
     cutoff are windows over ``repo``, and the result stays partitioned by
     ``repo`` for the daily and thinning steps that follow.
     """
-    numbered = cumulative_events(distinct_stars(star_events), "starred_at", "user_id", "n")
-    raw = numbered.where(F.col("n") <= cap).select(
+    numbered = cumulative_events(distinct_stars(star_events), "starred_at", "user_id", "n", upto=cap)
+    raw = numbered.select(
         "repo", F.col("starred_at").alias("time"), F.col("n").alias("value"), F.lit(_RAW).alias("_src")
     )
     stored = (

@@ -25,18 +25,19 @@ def number_in_order(
     order: Sequence[str],
     out_col: str = "n",
     bucket: Column | None = None,
+    upto: int | None = None,
 ) -> DataFrame:
     """Number rows 1, 2, ... per key in ``order`` (the first order column is a time).
 
     Rows that tie on every order column still get different numbers; pass a
     unique tie-breaker as the last order column to make numbers stable.
+    With ``upto``, only rows numbered up to ``upto`` are returned, and
+    buckets that start past it are dropped before any row is numbered, so
+    a key far beyond the cap costs its bucket counts, not a sort of all its
+    rows.
     """
     bucket = utc_midnight(order[0]) if bucket is None else bucket
     b = df.withColumn("_bucket", bucket)
-    local = b.withColumn(
-        "_local",
-        F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(c) for c in order])),
-    )
     per_bucket = b.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = per_bucket.withColumn(
         "_offset",
@@ -47,11 +48,15 @@ def number_in_order(
             F.lit(0),
         ),
     ).drop("_cnt")
-    return (
-        local.join(offsets, [*keys, "_bucket"], "inner")
-        .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_bucket", "_local", "_offset")
+    if upto is not None:
+        offsets = offsets.where(F.col("_offset") < upto)
+    local = F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(c) for c in order]))
+    numbered = (
+        b.join(offsets, [*keys, "_bucket"], "inner")
+        .withColumn(out_col, (F.col("_offset") + local).cast("long"))
+        .drop("_bucket", "_offset")
     )
+    return numbered if upto is None else numbered.where(F.col(out_col) <= upto)
 
 
 def previous_value(

@@ -111,6 +111,21 @@ def test_two_level_numbering_equals_one_window(spark):
     assert sorted(got.select("repo", "id", "n", "prev").collect()) == sorted(want.select("repo", "id", "n", "prev").collect())
 
 
+def test_numbering_up_to_a_cap_keeps_exactly_the_first_rows(spark):
+    rng = random.Random(11)
+    base = ts("2023-01-01")
+    # A hot key spread over many days, a key below the cap and one whose cap falls inside a day.
+    rows = [("hot", base + dt.timedelta(minutes=rng.randint(0, 60 * 24 * 60)), i) for i in range(2000)]
+    rows += [("small", base + dt.timedelta(hours=i), 5000 + i) for i in range(30)]
+    rows += [("oneday", base + dt.timedelta(seconds=i % 7), 6000 + i) for i in range(300)]
+    df = spark.createDataFrame(rows, "repo string, time timestamp, id long")
+    w = Window.partitionBy("repo").orderBy("time", "id")
+    for cap in (1, 100, 250):
+        want = df.withColumn("n", F.row_number().over(w)).where(F.col("n") <= cap)
+        got = number_in_order(df, ["repo"], ["time", "id"], "n", upto=cap)
+        assert sorted(got.select("repo", "id", "n").collect()) == sorted(want.select("repo", "id", "n").collect())
+
+
 def test_thinned_span_equals_the_ends_of_the_thinned_series(spark):
     rng = random.Random(7)
     base = ts("2021-03-01")
