@@ -36,22 +36,24 @@ def validate_repo(repo: Column) -> dict[str, Column]:
 def row_counts(named: dict[str, DataFrame]) -> DataFrame:
     """Per repository, the number of rows naming it in each table (0 when none).
 
-    Each table is reduced to one row per repository first (a partial
-    aggregate), so the combining aggregate sees one row per table and repo.
+    The tables' ``repo`` columns are unioned with a table tag and counted
+    by one aggregate with a conditional count per table.  Its partial
+    aggregate runs in every scan task, so the single shuffle moves one row
+    per repository and task, however many tables are counted.
     """
-    parts = []
-    for name, df in named.items():
-        parts.append(df.groupBy("repo").agg(F.count(F.lit(1)).alias("_n")).withColumn("_t", F.lit(name)))
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy("repo").agg(
-        *[F.coalesce(F.sum(F.when(F.col("_t") == name, F.col("_n"))), F.lit(0)).cast("long").alias(name) for name in named]
-    )
+    frames = [df.select("repo", F.lit(i).alias("_t")) for i, df in enumerate(named.values())]
+    union = frames[0]
+    for f in frames[1:]:
+        union = union.unionByName(f)
+    return union.groupBy("repo").agg(*[F.count_if(F.col("_t") == i).alias(name) for i, name in enumerate(named)])
 
 
 def repeated_rows(df: DataFrame) -> DataFrame:
-    """Per repository: rows minus distinct rows."""
-    total = df.groupBy("repo").agg(F.count(F.lit(1)).alias("_rows"))
-    distinct = df.distinct().groupBy("repo").agg(F.count(F.lit(1)).alias("_distinct"))
-    return total.join(distinct, "repo").select("repo", (F.col("_rows") - F.col("_distinct")).alias("repeated_rows"))
+    """Per repository: rows minus distinct rows.
+
+    Each distinct row is counted once (grouped by all columns, so a hot
+    repository spreads over many groups), then per repository the extra
+    copies are summed - two aggregates and no join.
+    """
+    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return copies.groupBy("repo").agg((F.sum(F.col("_copies") - F.lit(1))).cast("long").alias("repeated_rows"))
