@@ -7,7 +7,8 @@ per-key maximum over the newest month folders and later parts; a batch
 writes only the keys it changed, and a compaction rewrites only the months
 its parts touch.  The state store and the stream's offsets live in the
 checkpoint, so a stop and restart neither loses nor double-counts input.
-There is no watermark, so no row is dropped for lateness; repeated rows
+By default there is no watermark, so no row is dropped for lateness; a
+lateness bound can be set to free the state of closed days.  Repeated rows
 leave a maximum unchanged.
 """
 
@@ -32,14 +33,29 @@ def maintain_daily_max(
     checkpoint: str,
     stop_after_batches: int | None = None,
     compact_every: int = 50,
+    lateness: str | None = None,
 ) -> DataFrame:
     """Keep per (keys, UTC day of ``time_col``) the maximum of each value column.
 
     ``values`` maps input columns to output names.  Returns the latest table.
+    Without ``lateness`` every row counts, however late, and the state
+    keeps every day.  With ``lateness`` (for example ``"3 days"``) a
+    watermark trails the newest time by that much: rows within the bound
+    always count, a day's state is freed once the watermark passes it, and
+    rows for such a day arriving later are dropped.  Memory then stays
+    bounded on an endless stream at the price of ignoring very late data.
     """
-    daily = stream.groupBy(*keys, utc_midnight(time_col).alias("time")).agg(
-        *[F.max(src).alias(out) for src, out in values.items()]
-    )
+    maxima = [F.max(src).alias(out) for src, out in values.items()]
+    if lateness is None:
+        daily = stream.groupBy(*keys, utc_midnight(time_col).alias("time")).agg(*maxima)
+    else:
+        # Day windows are aligned to the epoch, so each starts at UTC midnight.
+        daily = (
+            stream.withWatermark(time_col, lateness)
+            .groupBy(*keys, F.window(time_col, "1 day").alias("_day"))
+            .agg(*maxima)
+            .select(*keys, F.col("_day.start").alias("time"), *values.values())
+        )
 
     out_schema = daily.schema
 

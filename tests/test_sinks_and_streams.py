@@ -176,3 +176,38 @@ def test_month_compaction_rewrites_only_touched_months(spark, scratch):
     assert sorted(map(tuple, sinks.read_latest(spark, store).collect()), key=str) == sorted(want, key=str)
     # Nothing pending: a second compaction writes nothing.
     assert sinks.compact_months(spark, store, schema, merge) == []
+
+
+def test_daily_max_lateness_bound_drops_only_rows_behind_the_watermark(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    def day(d):
+        return dt.datetime(2024, 1, d, 12, tzinfo=dt.timezone.utc)
+
+    folder = f"{scratch}/samples"
+    os.makedirs(folder)
+    # Spark checks rows against the watermark of the batch before, so the
+    # late row comes two batches after the one that moved the watermark.
+    files = [
+        [("o/a", day(10), 5)],
+        [("o/b", day(10), 3)],
+        # The first row is nine days behind the newest time seen so far.
+        [("o/a", day(1), 7), ("o/a", day(10), 6)],
+    ]
+    schema = arrow_schema("star_samples")
+    for i, rows in enumerate(files):
+        cols = list(zip(*rows))
+        table = pa.table({"repo": cols[0], "sampled_at": cols[1], "stargazers_count": cols[2]}, schema=schema)
+        pq.write_table(table, f"{folder}/part-{i:03d}.parquet")
+
+    def run(name, lateness):
+        out = daily_max.maintain_daily_max(
+            spark, folder_stream(spark, folder, "star_samples", 1), ["repo"], "sampled_at",
+            {"stargazers_count": "stars"}, f"{scratch}/{name}/store", f"{scratch}/{name}/cp", lateness=lateness,
+        )
+        return sorted((r["repo"], r["time"].day, r["stars"]) for r in out.collect())
+
+    assert run("bounded", "1 day") == [("o/a", 10, 6), ("o/b", 10, 3)]
+    assert run("unbounded", None) == [("o/a", 1, 7), ("o/a", 10, 6), ("o/b", 10, 3)]
