@@ -166,7 +166,5 @@ def land_event_history(payloads: DataFrame, kind: str, cap: int | None = None) -
         time_col = _iso(F.col("item.created_at"))
         item_id = F.col("item.id")
     events = exploded.select("repo", time_col.alias("time"), "page", "position", item_id.alias("item_id"))
-    numbered = number_in_order(events, ["repo"], ["time", "page", "position"], "n")
-    if cap is not None:
-        numbered = numbered.where(F.col("n") <= cap)
+    numbered = number_in_order(events, ["repo"], ["time", "page", "position"], "n", upto=cap)
     return numbered.select("repo", "time", "n", "item_id"), bad_repos
