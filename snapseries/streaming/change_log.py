@@ -2,15 +2,16 @@
 
 Samples may arrive in any order and in any batch cuts.  A late sample that
 falls between two logged ones can change whether its successor is kept, so
-per-repository state must know every distinct sample, not only the last
-one.  Each batch therefore appends its distinct samples to a sample table
-beside the checkpoint (the per-repository state) and recomputes the log of
-the repositories it touched from that table.  The recomputed rows are
-appended as a logged part tagged with the batch; a reader keeps, per
-repository, the rows of its newest part.  A batch thus writes only the logs
-of the repositories it touched.  The result after any sequence of batches
-equals the batch log over all samples, and replaying a batch changes
-nothing.
+the stream keeps every distinct sample in a sample table beside the
+checkpoint.  A batch changes a repository's log only from its earliest new
+sample (its *cut*) on: the rule for a sample depends only on the sample
+just before it.  Each batch therefore takes, per repository it touched,
+the last stored sample before the cut (one aggregate, no sort), recomputes
+the log from the cut on, and appends that tail with its cut as a logged
+part.  A reader keeps a row unless a later batch of the same repository
+has a cut at or before it.  A batch thus writes only the tails it changed.
+The result after any sequence of batches equals the batch log over all
+samples, and replaying a batch changes nothing.
 """
 
 from __future__ import annotations
@@ -34,21 +35,82 @@ _PART_SCHEMA = T.StructType(
         T.StructField("sampled_at", T.TimestampType()),
         T.StructField("stargazers_count", T.LongType()),
         T.StructField("epoch", T.LongType()),
+        T.StructField("cut", T.TimestampType()),
+        T.StructField("mark", T.BooleanType()),
     ]
 )
 
 
 def current_log(spark: SparkSession, store: str) -> DataFrame | None:
-    """Per repository, the log rows of its newest part.
-
-    A batch replayed after a crash may have logged its part twice; both
-    copies hold the same rows, so the newest rows are taken once.
+    """The change-only log: stored rows not replaced by a later batch's tail.
+
+    Every batch logs, per repository it touched, one marker row with its
+    cut (null cut: the whole log was recomputed).  A row of batch ``e`` is
+    kept unless a later batch of its repository recomputed from a cut at or
+    before the row's time.  A null-time sample sorts first, so only a whole
+    recomputation replaces it.  Replayed batches log the same rows twice;
+    they are taken once.
     """
     rows = sinks.read_accumulated(spark, store, _PART_SCHEMA)
     if rows is None:
         return None
-    newest = F.max("epoch").over(Window.partitionBy("repo"))
-    return rows.withColumn("_newest", newest).where(F.col("epoch") == F.col("_newest")).select(*LOG_COLS).distinct()
+    batches = rows.groupBy("repo", "epoch").agg(
+        F.min("cut").alias("cut"), F.max(F.col("cut").isNull()).alias("_whole")
+    )
+    later = Window.partitionBy("repo").orderBy(F.col("epoch").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    replaced_from = batches.select(
+        "repo",
+        "epoch",
+        F.min("cut").over(later).alias("_later_cut"),
+        F.coalesce(F.max("_whole").over(later), F.lit(False)).alias("_later_whole"),
+    )
+    kept = (
+        rows.where(~F.coalesce(F.col("mark"), F.lit(False)))
+        .join(replaced_from, ["repo", "epoch"], "inner")
+        .where(
+            ~F.col("_later_whole")
+            & (F.col("_later_cut").isNull() | F.col("sampled_at").isNull() | (F.col("sampled_at") < F.col("_later_cut")))
+        )
+    )
+    return kept.select(*LOG_COLS).distinct()
+
+
+def log_tails(new: DataFrame, all_samples: DataFrame) -> DataFrame:
+    """Per repository of ``new``: its cut and the change-only log from the cut on.
+
+    The cut is the earliest new sample time, or null (recompute the whole
+    log) when a new sample has no time.  The log continues from the last
+    stored sample before the cut, taken by one aggregate.  Returns the tail
+    rows plus one marker row per repository (``mark`` true) carrying the cut.
+    """
+    cuts = new.groupBy("repo").agg(
+        F.when(F.count(F.lit(1)) > F.count("sampled_at"), F.lit(None).cast("timestamp"))
+        .otherwise(F.min("sampled_at"))
+        .alias("cut")
+    )
+    touched = all_samples.join(cuts, "repo", "inner")
+    before = F.col("cut").isNotNull() & (F.col("sampled_at").isNull() | (F.col("sampled_at") < F.col("cut")))
+    seeds = (
+        touched.where(before)
+        .groupBy("repo", "cut")
+        .agg(F.max(F.struct("sampled_at", "stargazers_count")).alias("_last"))
+        .select(
+            "repo",
+            (F.col("cut") - F.expr("INTERVAL 1 MICROSECOND")).alias("sampled_at"),
+            F.col("_last.stargazers_count").alias("stargazers_count"),
+        )
+    )
+    tail_samples = touched.where(~before).select(*LOG_COLS)
+    logged = change_only_log(tail_samples.unionByName(seeds)).join(cuts, "repo", "inner")
+    tail = logged.where(F.col("cut").isNull() | (F.col("sampled_at") >= F.col("cut")))
+    markers = cuts.select(
+        "repo",
+        F.lit(None).cast("timestamp").alias("sampled_at"),
+        F.lit(None).cast("long").alias("stargazers_count"),
+        "cut",
+        F.lit(True).alias("mark"),
+    )
+    return tail.select(*LOG_COLS, "cut", F.lit(False).alias("mark")).unionByName(markers)
 
 
 def maintain_change_log(
@@ -65,12 +127,15 @@ def maintain_change_log(
     def on_batch(batch: DataFrame, epoch: int) -> None:
         new = batch.select(*LOG_COLS).distinct()
         new.write.mode("append").parquet(state)
-        touched = new.select("repo").distinct()
-        all_samples = spark.read.parquet(state).select(*LOG_COLS)
-        recomputed = change_only_log(all_samples.join(touched, "repo", "left_semi")).select(*LOG_COLS)
-        sinks.append_part(recomputed.withColumn("epoch", F.lit(epoch).cast("long")), store, note=f"epoch {epoch}")
+        tails = log_tails(new, spark.read.parquet(state).select(*LOG_COLS))
+        sinks.append_part(tails.withColumn("epoch", F.lit(epoch).cast("long")), store, note=f"epoch {epoch}")
         if compact_every and (epoch + 1) % compact_every == 0:
-            merged = current_log(spark, store).withColumn("epoch", F.lit(epoch).cast("long"))
+            merged = current_log(spark, store).select(
+                *LOG_COLS,
+                F.lit(epoch).cast("long").alias("epoch"),
+                F.lit(None).cast("timestamp").alias("cut"),
+                F.lit(False).alias("mark"),
+            )
             sinks.compact(merged, store, note=f"compaction after epoch {epoch}")
 
     run_available(samples, on_batch, checkpoint, stop_after_batches=stop_after_batches)

@@ -211,3 +211,39 @@ def test_daily_max_lateness_bound_drops_only_rows_behind_the_watermark(spark, sc
 
     assert run("bounded", "1 day") == [("o/a", 10, 6), ("o/b", 10, 3)]
     assert run("unbounded", None) == [("o/a", 1, 7), ("o/a", 10, 6), ("o/b", 10, 3)]
+
+
+def test_change_log_tails_replace_rows_a_late_sample_invalidates(spark, scratch):
+    import datetime as dt
+
+    import pyarrow as pa
+
+    def t(h):
+        return dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=h)
+
+    batches = [
+        [("o/a", t(1), 5), ("o/a", t(30), 6), ("o/a", t(50), 5), ("o/b", t(2), 1)],
+        # Late, between two logged samples: 6 then 7 then 5 are all changes.
+        [("o/a", t(40), 7), ("o/b", t(3), 1)],
+        # Late, between the first two: 6 at t(20) makes t(30)'s 6 no change.
+        [("o/a", t(20), 6), ("o/a", t(1), 5)],
+        # A sample without a time sorts first and forces a whole recomputation.
+        [("o/b", None, 4), ("o/c", t(5), 9)],
+        [("o/a", t(60), 5), ("o/c", t(4), 9)],
+    ]
+    folder = f"{scratch}/samples"
+    os.makedirs(folder)
+    schema = arrow_schema("star_samples")
+    for i, rows in enumerate(batches):
+        cols = list(zip(*rows))
+        table = pa.table({"repo": cols[0], "sampled_at": cols[1], "stargazers_count": cols[2]}, schema=schema)
+        pq.write_table(table, f"{folder}/part-{i:03d}.parquet")
+    kwargs = dict(store=f"{scratch}/log", state=f"{scratch}/state", checkpoint=f"{scratch}/cp", compact_every=2)
+    change_log.maintain_change_log(spark, folder_stream(spark, folder, "star_samples", 1), stop_after_batches=3, **kwargs)
+    out = change_log.maintain_change_log(spark, folder_stream(spark, folder, "star_samples", 1), **kwargs)
+    everything = spark.read.schema(out.schema).parquet(folder)
+    want = change_only_log(everything)
+    assert sorted(out.collect(), key=str) == sorted(want.select(*out.columns).collect(), key=str)
+    got_a = [(r["sampled_at"].hour + 24 * (r["sampled_at"].day - 1), r["stargazers_count"])
+             for r in out.where("repo = 'o/a'").orderBy("sampled_at").collect()]
+    assert got_a == [(1, 5), (20, 6), (40, 7), (50, 5)]
