@@ -222,7 +222,11 @@ def _write_months(df: DataFrame, time_col: str, path: str) -> list[str]:
     second pass over the rows is needed.
     """
     df.withColumn(MONTH_COL, _month_key(time_col)).write.mode("errorifexists").partitionBy(MONTH_COL).parquet(path)
-    files = df.sparkSession.read.parquet(path).inputFiles()
+    try:
+        files = df.sparkSession.read.parquet(path).inputFiles()
+    except AnalysisException:
+        # No rows: the folder holds only the commit marker.
+        return []
     marker = f"/{MONTH_COL}="
     return sorted({f.split(marker, 1)[1].split("/", 1)[0] for f in files if marker in f})
 

@@ -247,3 +247,20 @@ def test_change_log_tails_replace_rows_a_late_sample_invalidates(spark, scratch)
     got_a = [(r["sampled_at"].hour + 24 * (r["sampled_at"].day - 1), r["stargazers_count"])
              for r in out.where("repo = 'o/a'").orderBy("sampled_at").collect()]
     assert got_a == [(1, 5), (20, 6), (40, 7), (50, 5)]
+
+
+def test_an_empty_table_published_by_month_reads_back_empty(spark, scratch):
+    from pyspark.sql import types as T
+
+    store = f"{scratch}/store"
+    schema = T.StructType([T.StructField("repo", T.StringType()), T.StructField("time", T.TimestampType()),
+                           T.StructField("v", T.LongType())])
+    sinks.publish_months(spark.createDataFrame([], schema), store, replaces=False)
+    assert sinks.read_accumulated(spark, store, schema).count() == 0
+    sinks.append_part(spark.createDataFrame([("o/a", None, 1)], schema), store)
+
+    def merge(rows):
+        return rows.groupBy("repo", "time").agg(F.max("v").alias("v"))
+
+    assert sinks.compact_months(spark, store, schema, merge) == [sinks.NULL_PARTITION]
+    assert [tuple(r) for r in sinks.read_accumulated(spark, store, schema).collect()] == [("o/a", None, 1)]
