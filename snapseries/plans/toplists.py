@@ -71,8 +71,9 @@ def referrer_share(spark: SparkSession, root: str) -> DataFrame:
     with a value, the sum of its daily unique counts and that sum's share of
     the sum over every referrer the repository ever listed.
     """
-    share = ld.leader_share(leader_tables(_top(spark, root)).ranked)
-    return share.where(F.col("entity_type") == "referrer").select(
+    referrers = _top(spark, root).where(F.col("entity_type") == "referrer")
+    share = ld.leader_share(leader_tables(referrers).ranked)
+    return share.select(
         "repo", "rank", "entity", "days", "views_unique_sum", "share"
     )
 
