@@ -48,10 +48,11 @@ def all_leader_series(top: DataFrame) -> DataFrame:
 def leader_series(top: DataFrame, entity_type: str) -> DataFrame:
     """Daily visitor rate of the leaders of one list type, thinned when large.
 
-    The list-type filter is pushed by Catalyst through the windows and
-    aggregates (it is on a partition key of all of them) down to the scan.
+    Every step is keyed by list type, so filtering the input first gives the
+    same rows; the filter reaches the scan, and referrer series compute no
+    path prefixes.
     """
-    return all_leader_series(top).where(F.col("entity_type") == entity_type).select(*SERIES_COLS)
+    return all_leader_series(top.where(F.col("entity_type") == entity_type)).select(*SERIES_COLS)
 
 
 def top_referrers(spark: SparkSession, root: str) -> DataFrame:
