@@ -7,9 +7,10 @@ returns one row per input row unless it says otherwise.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from snapseries.llm import host_rules, sharding, url_filter
-from snapseries.session import checkpoint_root, prepare
+from snapseries.llm import decontamination, host_rules, sharding, url_filter, warc
+from snapseries.session import checkpoint_root, prepare, run_folder
 
 URL_RULES = [
     url_filter.Rule("org", "/", "allow"),
@@ -43,3 +44,21 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Allow or block every page by its URL."""
     return url_filter.judge_urls(table(spark, root, "pages"), URL_RULES)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Every page as its record in deduplicated WARC archives, read back from them."""
+    pages, folder = table(spark, root, "pages"), run_folder(spark, "warc")
+    info = warc.write_archives(pages, folder)
+    return warc.read_archives(spark, folder, info).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document occurs in the benchmark, and whether that is too much."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return decontamination.mark_contamination(docs, table(spark, root, "benchmark")).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
+    )
