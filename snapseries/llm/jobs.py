@@ -6,10 +6,10 @@ returns one row per input row unless it says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapseries.llm import decontamination, host_rules, sharding, url_filter, warc
+from snapseries.llm import decontamination, host_rules, repeats, sharding, toxicity, url_filter, warc
 from snapseries.session import checkpoint_root, prepare, run_folder
 
 URL_RULES = [
@@ -62,3 +62,27 @@ def benchmark_hits(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated",
     )
+
+
+def held_out() -> Column:
+    """Every fifth document by its id; never learnt from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
+def learning_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Texts with their toxic label, without the held-out documents."""
+    labels = table(spark, root, "labels").select("doc_id", "toxic")
+    return table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id").filter(~held_out())
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's probability of being toxic."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, learning_rows(spark, root))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's words without the passages of 35 words or more that occur elsewhere."""
+    kept = repeats.remove_repeats(table(spark, root, "documents").select("doc_id", "text"), repeats.WORDS)
+    return kept.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
