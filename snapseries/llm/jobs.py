@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapseries.llm import decontamination, host_rules, repeats, sharding, toxicity, url_filter, warc
+from snapseries.llm import decontamination, host_rules, repeats, sharding, similar_sets, toxicity, url_filter, warc
 from snapseries.session import checkpoint_root, prepare, run_folder
 
 URL_RULES = [
@@ -86,3 +86,9 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document's words without the passages of 35 words or more that occur elsewhere."""
     kept = repeats.remove_repeats(table(spark, root, "documents").select("doc_id", "text"), repeats.WORDS)
     return kept.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near-duplicates of every document and how many different texts it is linked to."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return similar_sets.near_duplicates(docs).select("doc_id", "class_id", "n_links")
