@@ -6,10 +6,12 @@ returns one row per input row unless it says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapseries.llm import decontamination, host_rules, repeats, sharding, similar_sets, toxicity, url_filter, warc
+from snapseries.llm import decontamination, host_rules, pieces, repeats, sharding, similar_sets, toxicity, url_filter, warc
 from snapseries.session import checkpoint_root, prepare, run_folder
 
 URL_RULES = [
@@ -92,3 +94,16 @@ def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """The class of near-duplicates of every document and how many different texts it is linked to."""
     docs = table(spark, root, "documents").select("doc_id", "text")
     return similar_sets.near_duplicates(docs).select("doc_id", "class_id", "n_links")
+
+
+def piece_model() -> pieces.Model:
+    """The byte-pair model in the folder that TOKENIZER_DIR names."""
+    return pieces.Model.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document as piece ids, and whether they decode to its text again."""
+    model = piece_model()
+    docs = pieces.encode(table(spark, root, "documents").select("doc_id", "text"), model)
+    same = pieces.decode(model) == F.translate(F.coalesce("text", F.lit("")), "▁", " ")
+    return docs.select("doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), same.alias("round_trip"))
