@@ -101,12 +101,13 @@ def word_reader(model: np.ndarray):
     return read
 
 
-def fit_words(labelled: DataFrame, model: np.ndarray, certainty: float = 4.0) -> dict[str, float]:
+def fit_words(labelled: DataFrame, model: np.ndarray, certainty: float = 5.0) -> dict[str, float]:
     """Weights of words that toxic texts hold clearly more often than others.
 
     ``labelled`` has text and toxic (0 or 1).  A weight is the log ratio of
-    the two shares of texts; it counts when it is ``certainty`` times its
-    standard error, which chance hardly reaches for any word.
+    the two shares of texts.  It counts when a likelihood-ratio test finds the
+    shares different by ``certainty`` standard deviations, which chance hardly
+    reaches for any word.
     """
 
     def words(frames):
@@ -118,15 +119,27 @@ def fit_words(labelled: DataFrame, model: np.ndarray, certainty: float = 4.0) ->
             both = sorted(toxic.keys() | clean.keys())
             yield pd.DataFrame({"word": both, "bad": [toxic[w] for w in both], "good": [clean[w] for w in both]})
 
-    totals = labelled.agg(F.sum(F.col("toxic").cast("long")), F.count("*")).first()
-    bad, good = (totals[0] or 0), totals[1] - (totals[0] or 0)
-    counts = labelled.select("text", "toxic").mapInPandas(words, "word string, bad long, good long")
+    texts, bad = labelled.agg(F.count("*"), F.sum(F.col("toxic").cast("long"))).first()
+    if not bad or bad == texts:
+        return {}
+    good = texts - bad
+    holders = F.col("bad") + F.col("good")
+
+    def surprise(seen, expected):
+        return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
+
+    ratio = 2 * (
+        surprise(F.col("bad"), holders * bad / texts)
+        + surprise(F.col("good"), holders * good / texts)
+        + surprise(bad - F.col("bad"), (texts - holders) * bad / texts)
+        + surprise(good - F.col("good"), (texts - holders) * good / texts)
+    )
     weight = F.log((F.col("bad") + 0.5) / (bad + 1.0)) - F.log((F.col("good") + 0.5) / (good + 1.0))
-    error = F.sqrt(1 / (F.col("bad") + 0.5) + 1 / (F.col("good") + 0.5))
+    counts = labelled.select("text", "toxic").mapInPandas(words, "word string, bad long, good long")
     kept = (
         counts.groupBy("word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
-        .filter("bad > 1").select("word", weight.alias("weight"), error.alias("error"))
-        .filter(F.col("weight") > certainty * F.col("error")).filter("weight > 1")
+        .select("word", weight.alias("weight"), ratio.alias("ratio"))
+        .filter((F.col("weight") > 1) & (F.col("ratio") > certainty**2))
     )
     return {row["word"]: row["weight"] for row in kept.collect()}
 
