@@ -107,3 +107,11 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     docs = pieces.encode(table(spark, root, "documents").select("doc_id", "text"), model)
     same = pieces.decode(model) == F.translate(F.coalesce("text", F.lit("")), "▁", " ")
     return docs.select("doc_id", "ids", F.size("ids").cast("long").alias("n_pieces"), same.alias("round_trip"))
+
+
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's bytes without the strings of 200 bytes or more that occur elsewhere."""
+    kept = repeats.remove_repeats(table(spark, root, "documents").select("doc_id", "text"), repeats.BYTES)
+    return kept.select(
+        "doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

@@ -3,9 +3,9 @@
 Equal texts are looked at once.  Distinct texts are dealt into shards of
 bounded size, and passages are narrowed down in two rounds: first by one
 anchor per window (the smallest hash of the short grams in it, which equal
-windows share), then by the windows that hold a recurring anchor.  Each shard
+windows share), then by the windows that hold a recurring anchor.  For words, each shard
 compiles its recurring passages into an Aho-Corasick automaton and streams its
-texts through it.  Only hashes are compared across shards, one per shard at
+texts through it; for bytes, the windows found are marked where they stand.  Only hashes are compared across shards, one per shard at
 most, so a passage that a third of all texts share weighs no more than others.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import compress
 
 import ahocorasick
 import numpy as np
@@ -27,12 +28,13 @@ SPACES = re.compile(r"[^\x20\x09-\x0D]+")
 
 @dataclass(frozen=True)
 class Units:
-    """What a text is made of: how to take it apart, hash its units and put the rest together."""
+    """What a text is made of: how to take it apart, hash its units, find passages and join what is left."""
 
     window: int
     gram: int
     split: Callable
     hashes: Callable
+    locate: Callable
     join: Callable
 
 
@@ -40,9 +42,6 @@ def word_hashes(words: list[str]) -> np.ndarray:
     return pd.util.hash_array(np.array(words, dtype=object), categorize=True) if words else np.zeros(0, np.uint64)
 
 
-WORDS = Units(35, 8, SPACES.findall, word_hashes, lambda words: " ".join(words).encode())
-
-
 def mix(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
     return h ^ (h >> np.uint64(29))
@@ -141,15 +140,37 @@ def locate(texts: Shard, places: np.ndarray) -> np.ndarray:
     return covered[:-1]
 
 
+def join_words(words: list[str], gone: np.ndarray) -> bytes:
+    return " ".join(compress(words, ~gone)).encode()
+
+
+WORDS = Units(35, 8, SPACES.findall, word_hashes, locate, join_words)
+
+
+def cover(texts: Shard, places: np.ndarray) -> np.ndarray:
+    """Which units lie in a window that starts at one of ``places``."""
+    edges = np.zeros(len(texts.hashes) + 1, np.int64)
+    edges[places] += 1
+    edges[places + texts.kind.window] -= 1
+    return np.cumsum(edges)[:-1] > 0
+
+
+BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64))
+BYTES = Units(
+    200, 64, str.encode, lambda text: BYTE_HASHES[np.frombuffer(text, np.uint8)], cover,
+    lambda text, gone: np.frombuffer(text, np.uint8)[~gone].tobytes(),
+)
+
+
 def remove_repeats(docs: DataFrame, kind: Units) -> DataFrame:
-    """Add kept, n_units and n_removed to ``docs``; one row per input row.
+    """Add kept, n_units, n_removed and n_spans (removed runs) to ``docs``; one row per input row.
 
     A unit goes when it lies in a window of ``kind.window`` units that also
     starts anywhere else, in the same text or another, so every copy of a
     passage goes.  ``kept`` holds the remaining units as UTF-8.  A null text
     has no units.  Columns of ``docs`` with these names are replaced.
     """
-    keyed = docs.drop("kept", "n_units", "n_removed").withColumn("__text", F.sha2("text", 256))
+    keyed = docs.drop("kept", "n_units", "n_removed", "n_spans").withColumn("__text", F.sha2("text", 256))
     texts = docs.filter("text is not null").groupBy("text").agg(F.count("*").alias("copies")).checkpoint()
     chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     shard = F.pmod(F.xxhash64("text"), F.lit(chars // SHARD_CHARS + 1)).alias("shard")
@@ -172,21 +193,22 @@ def remove_repeats(docs: DataFrame, kind: Units) -> DataFrame:
         if len(windows) and shard.whole.any():
             known = np.isin(gram_hashes(shard.hashes, kind.window), windows["key"].to_numpy().astype(np.uint64))
             places = np.flatnonzero(shard.whole & known)
-        gone = np.split(locate(shard, places), shard.ends[:-1])
-        rest = [kind.join([u for u, g in zip(units, out) if not g] if out.any() else units) for units, out in zip(shard.units, gone)]
+        gone = np.split(kind.locate(shard, places), shard.ends[:-1])
+        rest = [kind.join(units, out) for units, out in zip(shard.units, gone)]
         return pd.DataFrame({
             "text": frame["text"], "kept": rest,
             "n_units": [len(units) for units in shard.units], "n_removed": [int(out.sum()) for out in gone],
+            "n_spans": [int(np.count_nonzero(np.diff(out.astype(np.int8), prepend=0) > 0)) for out in gone],
         })
 
     by_shard = texts.groupBy("shard")
     anchors = recurring(by_shard.applyInPandas(count_anchors, schema))
     windows = recurring(by_shard.cogroup(anchors.groupBy("shard")).applyInPandas(count_windows, schema))
     cleaned = by_shard.cogroup(windows.groupBy("shard")).applyInPandas(
-        remove, "text string, kept binary, n_units long, n_removed long"
+        remove, "text string, kept binary, n_units long, n_removed long, n_spans long"
     )
     cleaned = cleaned.withColumn("__text", F.sha2("text", 256)).drop("text")
-    none = {"kept": F.lit("").cast("binary"), "n_units": F.lit(0), "n_removed": F.lit(0)}
+    none = {"kept": F.lit("").cast("binary"), "n_units": F.lit(0), "n_removed": F.lit(0), "n_spans": F.lit(0)}
     return keyed.join(cleaned, "__text", "left").withColumns(
         {name: F.coalesce(name, value) for name, value in none.items()}
     ).drop("__text")
