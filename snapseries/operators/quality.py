@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A repository name is owner/name: one slash, text on both sides, no white space.
-_REPO_NAME = r"(?U)^[^/\s]+/[^/\s]+$"
+_REPO_NAME = r"(?U)^[^/\s]+/[^/\s]+\z"
 
 
 def repo_names(named: dict[str, DataFrame]) -> DataFrame:

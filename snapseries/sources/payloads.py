@@ -25,7 +25,7 @@ LIST_TYPES = {
     "forks": ("$", "array<struct<created_at string, id bigint, owner struct<login string>>>"),
 }
 
-ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ssXXX"
+ISO_PATTERN = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
 
 def parsed_list(kind: str, body: str | Column = "body") -> Column:

@@ -14,14 +14,13 @@ def table_stream(
 ) -> DataFrame:
     """A landed table read as a file stream.
 
-    Spark's file source watches a folder, so the stream lists ``root`` and
-    keeps the files of ``name``: the single ``<name>.parquet`` file of a
-    landed root, or the part files of a ``<name>.parquet`` folder.
+    ``<root>/<name>.parquet`` may be one file or a folder of part files.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
+    # As a pattern, the path may name a file as well as a folder.
+    return reader.parquet(f"{root}/{name}.parque[t]")
 
 
 def folder_stream(
