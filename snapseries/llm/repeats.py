@@ -1,9 +1,10 @@
 """Remove passages that occur more than once anywhere in a corpus.
 
-Equal texts are looked at once.  Distinct texts are dealt into shards of
-bounded size, and passages are narrowed down in two rounds: first by one
+Documents are dealt into shards of bounded size, where equal texts are looked
+at once, and passages are narrowed down in two rounds: first by one
 anchor per window (the smallest hash of the short grams in it, which equal
-windows share), then by the windows that hold a recurring anchor.  For words, each shard
+windows share), then, where the surroundings of a recurring anchor differ, by
+the windows that hold it.  For words, each shard
 compiles its recurring passages into an Aho-Corasick automaton and streams its
 texts through it; for bytes, the windows found are marked where they stand.  Only hashes are compared across shards, one per shard at
 most, so a passage that a third of all texts share weighs no more than others.
@@ -22,10 +23,19 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SHARD_CHARS = 4_000_000
+from snapseries.session import run_folder
+
+SHARD_CHARS = 1_000_000
+#: Windows hashed at once, few enough for the processor's cache; with the window added they must fit into PLACE.
+BLOCK = 12_000
+PLACE = np.uint64(0xFFFF)
 SPACES = re.compile(r"[^\x20\x09-\x0D]+")
 
 
+#: What a shard is told: anchors whose regions all recur, anchors whose windows must be looked at, and recurring windows.
+SURE, MIXED, WINDOW = 0, 1, 2
+
+
 @dataclass(frozen=True)
 class Units:
     """What a text is made of: how to take it apart, hash its units, find passages and join what is left."""
@@ -73,52 +83,53 @@ def sliding(best: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
 
 
 class Shard:
-    """The texts of one shard laid end to end, with hashes of their units."""
+    """The distinct texts of one shard laid end to end, with hashes of their units and grams.
+
+    The anchor of a window is its first gram of smallest hash.  Neighbouring
+    windows with one anchor form a region.  Equal windows have equal anchors
+    but always lie in different regions.
+    """
 
     def __init__(self, texts: pd.Series, kind: Units):
-        self.kind, self.units = kind, [kind.split(text) for text in texts]
+        self.text_of, distinct = pd.factorize(texts)
+        self.times = np.bincount(self.text_of, minlength=len(distinct))
+        self.kind, self.units = kind, [kind.split(text) for text in distinct]
         lengths = np.array([len(units) for units in self.units], np.int64)
         self.ends = np.cumsum(lengths)
         self.hashes = np.concatenate([kind.hashes(units) for units in self.units] or [np.zeros(0, np.uint64)])
         starts = max(len(self.hashes) - kind.window + 1, 0)
         self.whole = np.repeat(self.ends, lengths)[:starts] - np.arange(starts) >= kind.window
-
-    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
-        """The hash of every gram, and for each window the smallest one in it."""
-        grams = gram_hashes(self.hashes, self.kind.gram)
-        return grams, sliding(np.minimum, grams, self.kind.window - self.kind.gram + 1)
-
-    def anchor_places(self) -> tuple[np.ndarray, np.ndarray]:
-        """Places and hashes of the grams that are smallest in some window of one text."""
-        if not self.whole.any():
-            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        grams, smallest = self.anchors()
-        width = self.kind.window - self.kind.gram + 1
-        pad = np.zeros(width - 1, np.uint64)
-        over = sliding(np.maximum, np.concatenate([pad, np.where(self.whole, smallest, 0), pad]), width)
-        places = np.flatnonzero((over == grams) & (over > 0))
-        return places, grams[places]
-
-    def windows(self, anchors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places and hashes of the windows that hold one of ``anchors``."""
-        if not self.whole.any() or not len(anchors):
-            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        places = np.flatnonzero(self.whole & np.isin(self.anchors()[1], anchors))
-        return places, gram_hashes(self.hashes, self.kind.window)[places]
-
-
-def tally(shard: int, hashes: np.ndarray, places: np.ndarray, texts: Shard, copies: pd.Series) -> pd.DataFrame:
-    """Distinct hashes of a shard with how often they occur, equal texts included."""
-    keys, which = np.unique(hashes, return_inverse=True)
-    times = copies.to_numpy()[np.searchsorted(texts.ends, places, side="right")]
-    n = np.bincount(which, weights=times, minlength=len(keys)).astype(np.int64)
-    return pd.DataFrame({"shard": shard, "key": keys.astype(np.int64), "n": n})
-
-
-def recurring(tallies: DataFrame) -> DataFrame:
-    """The (shard, key) rows whose key occurs more than once in all shards together."""
-    total = F.sum("n").over(Window.partitionBy("key"))
-    return tallies.withColumn("total", total).filter("total > 1").select("shard", "key")
+        self.grams = np.zeros(max(len(self.hashes) - kind.gram + 1, 0), np.uint64)
+        self.anchors = np.zeros(starts, np.int64)
+        for at in range(0, starts, BLOCK):
+            grams = gram_hashes(self.hashes[at : at + BLOCK + kind.window - 1], kind.gram)
+            self.grams[at : at + len(grams)] = grams
+            # The place in the low bits tells equal grams apart, so the smallest value is the first of them.
+            placed = (grams & ~PLACE) | np.arange(len(grams), dtype=np.uint64)
+            first = sliding(np.minimum, placed, kind.window - kind.gram + 1) & PLACE
+            self.anchors[at : at + len(first)] = first.astype(np.int64) + at
+        edges = np.flatnonzero(np.diff(np.where(self.whole, self.anchors, -1), prepend=-1, append=-1))
+        inside = self.whole[edges[:-1]]
+        self.first, self.last = edges[:-1][inside], edges[1:][inside] - 1
+        self.keys = self.grams[self.anchors[self.first]].astype(np.int64)
+
+    def window_hashes(self, places: np.ndarray) -> np.ndarray:
+        """Hashes of the windows at ``places``, put together from grams that cover them."""
+        whole, last = np.zeros(len(places), np.uint64), self.kind.window - self.kind.gram
+        for at in [*range(0, last, self.kind.gram), last]:
+            whole = mix(whole * np.uint64(3) + self.grams[places + at])
+        return whole.astype(np.int64)
+
+    def windows(self, regions: np.ndarray) -> np.ndarray:
+        """Places of all windows in the chosen regions."""
+        edges = np.zeros(len(self.whole) + 1, np.int8)
+        edges[self.first[regions]] += 1
+        edges[self.last[regions] + 1] -= 1
+        return np.flatnonzero(np.cumsum(edges[:-1], dtype=np.int8))
+
+    def copies(self, places: np.ndarray) -> np.ndarray:
+        """How many documents of the shard have the text at each place."""
+        return self.times[np.searchsorted(self.ends, places, side="right")]
 
 
 def locate(texts: Shard, places: np.ndarray) -> np.ndarray:
@@ -170,45 +181,59 @@ def remove_repeats(docs: DataFrame, kind: Units) -> DataFrame:
     passage goes.  ``kept`` holds the remaining units as UTF-8.  A null text
     has no units.  Columns of ``docs`` with these names are replaced.
     """
-    keyed = docs.drop("kept", "n_units", "n_removed", "n_spans").withColumn("__text", F.sha2("text", 256))
-    texts = docs.filter("text is not null").groupBy("text").agg(F.count("*").alias("copies")).checkpoint()
-    chars = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    shard = F.pmod(F.xxhash64("text"), F.lit(chars // SHARD_CHARS + 1)).alias("shard")
-    texts = texts.select(shard, "text", "copies")
-    schema = "shard long, key long, n long"
+    spark = docs.sparkSession
+    folder = run_folder(spark, "repeats")
+    docs = docs.drop("kept", "n_units", "n_removed", "n_spans")
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    chars = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    shard = F.pmod(F.xxhash64("__row"), F.lit(chars // SHARD_CHARS + 1)).alias("shard")
+    texts = rows.filter("text is not null").select(shard, "__row", "text")
 
     def count_anchors(frame: pd.DataFrame) -> pd.DataFrame:
-        shard = Shard(frame["text"], kind)
-        places, hashes = shard.anchor_places()
-        return tally(frame["shard"].iloc[0], hashes, places, shard, frame["copies"])
-
-    def count_windows(frame: pd.DataFrame, anchors: pd.DataFrame) -> pd.DataFrame:
-        shard = Shard(frame["text"], kind)
-        places, hashes = shard.windows(anchors["key"].to_numpy().astype(np.uint64))
-        return tally(frame["shard"].iloc[0] if len(frame) else 0, hashes, places, shard, frame["copies"])
-
-    def remove(frame: pd.DataFrame, windows: pd.DataFrame) -> pd.DataFrame:
-        shard = Shard(frame["text"], kind)
-        places = np.zeros(0, np.int64)
-        if len(windows) and shard.whole.any():
-            known = np.isin(gram_hashes(shard.hashes, kind.window), windows["key"].to_numpy().astype(np.uint64))
-            places = np.flatnonzero(shard.whole & known)
-        gone = np.split(kind.locate(shard, places), shard.ends[:-1])
-        rest = [kind.join(units, out) for units, out in zip(shard.units, gone)]
-        return pd.DataFrame({
-            "text": frame["text"], "kept": rest,
-            "n_units": [len(units) for units in shard.units], "n_removed": [int(out.sum()) for out in gone],
+        texts = Shard(frame["text"], kind)
+        ends = texts.window_hashes(texts.first) * 3 + texts.window_hashes(texts.last)
+        found = pd.DataFrame({"key": texts.keys, "n": texts.copies(texts.first), "region": ends})
+        found = found.groupby("key").agg(n=("n", "sum"), low=("region", "min"), high=("region", "max"))
+        return found.reset_index().assign(shard=frame["shard"].iloc[0])
+
+    def count_windows(frame: pd.DataFrame, mixed: pd.DataFrame) -> pd.DataFrame:
+        if frame.empty or mixed.empty:
+            return pd.DataFrame({"shard": [], "key": [], "n": []})
+        texts = Shard(frame["text"], kind)
+        places = texts.windows(np.isin(texts.keys, mixed["key"]))
+        found = pd.DataFrame({"key": texts.window_hashes(places), "n": texts.copies(places)})
+        return found.groupby("key", as_index=False)["n"].sum().assign(shard=frame["shard"].iloc[0])
+
+    def remove(frame: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        texts = Shard(frame["text"], kind)
+        sure, mixed, windows = (found["key"][found["what"] == what].to_numpy() for what in (SURE, MIXED, WINDOW))
+        places = texts.windows(np.isin(texts.keys, mixed))
+        places = places[np.isin(texts.window_hashes(places), windows)]
+        places = np.union1d(places, texts.windows(np.isin(texts.keys, sure)))
+        gone = np.split(kind.locate(texts, places), texts.ends[:-1])
+        rest = [kind.join(units, out) for units, out in zip(texts.units, gone)]
+        cut = pd.DataFrame({
+            "kept": rest, "n_units": [len(units) for units in texts.units], "n_removed": [int(out.sum()) for out in gone],
             "n_spans": [int(np.count_nonzero(np.diff(out.astype(np.int8), prepend=0) > 0)) for out in gone],
         })
+        return cut.iloc[texts.text_of].assign(__row=frame["__row"].to_numpy())
 
-    by_shard = texts.groupBy("shard")
-    anchors = recurring(by_shard.applyInPandas(count_anchors, schema))
-    windows = recurring(by_shard.cogroup(anchors.groupBy("shard")).applyInPandas(count_windows, schema))
-    cleaned = by_shard.cogroup(windows.groupBy("shard")).applyInPandas(
-        remove, "text string, kept binary, n_units long, n_removed long, n_spans long"
+    by_shard, every = texts.groupBy("shard"), Window.partitionBy("key")
+    anchors = (
+        by_shard.applyInPandas(count_anchors, "shard long, key long, n long, low long, high long")
+        .withColumns({"total": F.sum("n").over(every), "same": F.min("low").over(every) == F.max("high").over(every)})
+        .filter("total > 1").select("shard", "key", F.when(F.col("same"), SURE).otherwise(MIXED).alias("what"))
+    )
+    windows = (
+        by_shard.cogroup(anchors.filter(F.col("what") == MIXED).groupBy("shard"))
+        .applyInPandas(count_windows, "shard long, key long, n long")
+        .withColumn("total", F.sum("n").over(every)).filter("total > 1").select("shard", "key", F.lit(WINDOW).alias("what"))
+    )
+    cleaned = by_shard.cogroup(anchors.unionByName(windows).groupBy("shard")).applyInPandas(
+        remove, "__row long, kept binary, n_units long, n_removed long, n_spans long"
     )
-    cleaned = cleaned.withColumn("__text", F.sha2("text", 256)).drop("text")
     none = {"kept": F.lit("").cast("binary"), "n_units": F.lit(0), "n_removed": F.lit(0), "n_spans": F.lit(0)}
-    return keyed.join(cleaned, "__text", "left").withColumns(
+    return rows.join(cleaned, "__row", "left").withColumns(
         {name: F.coalesce(name, value) for name, value in none.items()}
-    ).drop("__text")
+    ).drop("__row")
