@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from snapseries.llm.repeats import SPACES, gram_hashes, mix, word_hashes
 
 FIRST_STEPS, MOST_STEPS = 2, 5
-#: Sets compared with each other at once.  Buckets still larger at the end of the path hold
-#: near copies; they are dealt into groups of this size that all share the bucket's first set.
+#: Sets compared with each other at once.  Buckets still larger at the end of the path are dealt
+#: into parts of about this size, and every two parts are compared.
 BUCKET = 200
 
 
@@ -56,72 +56,102 @@ def distinct_sets(docs: DataFrame, size: int, runs: int) -> DataFrame:
     return rows.withColumn("set", F.xxhash64("tokens", F.sha1("tokens")))
 
 
-def compare(frame: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Links inside one bucket: each set with its first similar one, and how many are met here first."""
-    frame = frame.drop_duplicates("set").sort_values("set")
-    ids, run = frame["set"].to_numpy(), int(frame["run"].iloc[0])
-    tokens = [np.frombuffer(t, np.uint64) for t in frame["tokens"]]
+def compare(ids: np.ndarray, tokens: list[np.ndarray], side: np.ndarray | None, earlier: np.ndarray, threshold: float):
+    """Links of one block that no earlier run has met: sets, the first one each hangs together with, and their counts.
+
+    ``ids`` ascend.  Sets are compared with those on the other ``side``, or
+    all with each other without sides.  ``earlier`` has the buckets of the
+    runs before; sets that shared one have been compared.
+    """
     sizes = np.array([len(t) for t in tokens])
-    known, columns = np.unique(np.concatenate(tokens), return_inverse=True)
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    earlier = np.stack(frame["buckets"].to_numpy())[:, :run]
-    similar = np.zeros((len(ids), len(ids)), bool)
-    fresh = np.zeros(len(ids), np.int64)
-    for i, start in enumerate(starts):
+    unmet = ~(earlier[:, None] == earlier[None]).any(axis=2)
+    unmet &= np.minimum.outer(sizes, sizes) >= threshold * np.maximum.outer(sizes, sizes)
+    unmet &= np.tri(len(ids), k=-1, dtype=bool)
+    if side is not None:
+        unmet &= side[:, None] != side
+    similar = np.zeros_like(unmet)
+    if unmet.any():
+        known, columns = np.unique(np.concatenate(tokens), return_inverse=True)
+        columns = np.split(columns, np.cumsum(sizes)[:-1])
         member = np.zeros(len(known), bool)
-        member[columns[start : start + sizes[i]]] = True
-        shared = np.add.reduceat(member[columns], starts, dtype=np.int64)
-        similar[i] = shared >= threshold * (sizes + sizes[i] - shared)
-        similar[i, i] = False
-        fresh[i] = (similar[i] & ~(earlier == earlier[i]).any(axis=1)).sum()
-    # Labels spread inside the bucket until each set knows the first one it hangs together with.
+        for i in np.flatnonzero(unmet.any(axis=1)):
+            others = np.flatnonzero(unmet[i])
+            starts = np.cumsum(sizes[others]) - sizes[others]
+            member[columns[i]] = True
+            shared = np.add.reduceat(member[np.concatenate([columns[j] for j in others])], starts, dtype=np.int64)
+            member[columns[i]] = False
+            similar[i, others] = shared >= threshold * (sizes[others] + sizes[i] - shared)
+    similar |= similar.T
+    linked = similar.any(axis=1)
+    # Labels spread inside the block until each set knows the first one it hangs together with.
     label = np.arange(len(ids))
-    while True:
+    while linked.any():
         lower = np.minimum(label, np.where(similar, label, len(ids)).min(axis=1))
         if (lower == label).all():
             break
         label = lower
-    return pd.DataFrame({"a": ids, "b": ids[label], "links": fresh})[similar.any(axis=1)]
+    return ids[linked], ids[label[linked]], similar.sum(axis=1)[linked]
 
 
 def similar_sets(sets: DataFrame, runs: int, threshold: float) -> DataFrame:
     """Rows (a, b, links) that join all sets met as similar; ``sets`` has set, tokens and paths."""
     steps = MOST_STEPS - FIRST_STEPS + 1
     step = sets.select("set", F.posexplode("paths").alias("at", "path"))
-    sizes = step.groupBy("at", "path").agg(F.count("*").alias("n"), F.min("set").alias("first")).filter("n > 1")
+    sizes = step.groupBy("at", "path").agg(F.count("*").alias("n"))
     run = F.floor(F.col("at") / steps).cast("int").alias("run")
     # The shallowest small bucket of a run, else the deepest large one.
     rank = F.when(F.col("n") <= BUCKET, F.col("at")).otherwise(1_000_000 - F.col("at"))
     chosen = (
         step.join(sizes, ["at", "path"])
         .groupBy("set", run)
-        .agg(F.min_by(F.struct("path", "n", "first"), rank).alias("bucket"))
-        .select("set", "run", "bucket.*")
-        .withColumn("part", F.pmod(F.xxhash64("set", "run"), F.ceil(F.col("n") / BUCKET)))
-        .withColumn("bucket", F.xxhash64("path", "part"))
+        .agg(F.min_by(F.struct("path", "n"), rank).alias("bucket"))
+        .select("set", "run", F.col("bucket.path").alias("bucket"), "bucket.n")
+        .filter("n > 1")
+        .checkpoint()
     )
-    chosen = chosen.checkpoint()
     own = chosen.groupBy("set").agg(F.map_from_entries(F.collect_list(F.struct("run", "bucket"))).alias("by_run"))
     # A set without a bucket in some run gets its own hash there, which no other set has.
     buckets = F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), lambda r: F.coalesce(F.col("by_run")[r], F.col("set")))
     rows = sets.join(own, "set").select("set", "tokens", buckets.alias("buckets"))
-    shared = chosen.filter(F.col("n") > BUCKET).select(F.col("first").alias("set"), "run", "bucket").distinct()
-    members = chosen.select("set", "run", "bucket").unionByName(shared)
+    # Every part of a bucket meets itself and each other part, in a block of its own.
+    parts = F.ceil(F.col("n") / BUCKET)
+    pair = lambda other: F.struct(
+        F.least("part", other).alias("low"), F.greatest("part", other).alias("high"), (F.col("part") > other).alias("side")
+    )
+    blocks = (
+        chosen.withColumn("part", F.pmod(F.xxhash64("set", "run"), parts))
+        .withColumn("block", F.explode(F.transform(F.sequence(F.lit(0).cast("long"), parts - 1), pair)))
+        .select("set", "run", "bucket", "block.*")
+    )
+    key = ["run", "bucket", "low", "high"]
 
-    def compare_buckets(frames):
+    def compare_blocks(frames):
         rest = None
         for frame in frames:
-            frame = frame if rest is None else pd.concat([rest, frame])
-            last = (frame["run"] == frame["run"].iloc[-1]) & (frame["bucket"] == frame["bucket"].iloc[-1])
-            rest = frame[last]
-            for _, group in frame[~last].groupby(["run", "bucket"]):
-                yield compare(group, threshold)
+            frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
+            keys = frame[key].to_numpy()
+            starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)])
+            rest = frame.iloc[starts[-1] :]
+            yield from compare_all(frame, starts)
         if rest is not None:
-            yield compare(rest, threshold)
+            yield from compare_all(rest, np.array([0, len(rest)]))
+
+    def compare_all(frame, starts):
+        ids, run, side, inner = (x.to_numpy() for x in (frame["set"], frame["run"], frame["side"], frame["low"] == frame["high"]))
+        tokens, met = frame["tokens"].to_numpy(), frame["buckets"].to_numpy()
+        found = []
+        for start, end in zip(starts, starts[1:]):
+            if end - start > 1:
+                at = slice(start, end)
+                earlier = np.stack(met[at])[:, : run[start]]
+                sets = [np.frombuffer(t, np.uint64) for t in tokens[at]]
+                found.append(compare(ids[at], sets, None if inner[start] else side[at], earlier, threshold))
+        if found:
+            yield pd.DataFrame(dict(zip(("a", "b", "links"), map(np.concatenate, zip(*found)))))
 
     return (
-        members.join(rows, "set").repartition("run", "bucket").sortWithinPartitions("run", "bucket")
-        .mapInPandas(compare_buckets, "a long, b long, links long")
+        blocks.join(rows, "set").repartition(*key).sortWithinPartitions(*key, "set")
+        .mapInPandas(compare_blocks, "a long, b long, links long")
     )
 
 

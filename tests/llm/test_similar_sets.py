@@ -22,7 +22,14 @@ def test_classes_match_all_pairs(spark, monkeypatch, bucket):
     for i in range(60):
         base = i - i % 5
         assert rows[i]["class_id"] == (i if i % 5 == 4 else base)
-        if bucket == 200:
-            assert rows[i]["n_links"] == (0 if i % 5 == 4 else 3)
+        assert rows[i]["n_links"] == (0 if i % 5 == 4 else 3)
     assert [rows[i]["class_id"] for i in range(60, 66)] == [0, 61, 62, 63, 64, 64]
     assert sum(r["first_of_class"] for r in rows.values()) == len({r["class_id"] for r in rows.values()})
+
+
+def test_a_group_larger_than_a_bucket_counts_all_its_links(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "BUCKET", 3)
+    words = " ".join(f"w{i}" for i in range(200))
+    docs = spark.createDataFrame([(i, f"{words} end{i}") for i in range(40)], "doc_id long, text string")
+    rows = similar_sets.near_duplicates(docs).collect()
+    assert [(r["class_id"], r["n_links"]) for r in rows] == [(0, 39)] * 40
