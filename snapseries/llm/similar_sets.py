@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from snapseries.llm.repeats import SPACES, gram_hashes, mix, word_hashes
 
-FIRST_STEPS, MOST_STEPS = 2, 5
+#: Buckets are small enough after the first of these steps, or split further up to the last.
+#: More steps make fewer comparisons in large buckets, but need more runs for the same recall.
+FIRST_STEPS, MOST_STEPS = 2, 3
 #: Sets compared with each other at once.  Buckets still larger at the end of the path are dealt
 #: into parts of about this size, and every two parts are compared.
 BUCKET = 200
@@ -32,14 +34,15 @@ def shingles(text: str | None, size: int) -> np.ndarray:
 
 def paths(tokens: np.ndarray, runs: int) -> list[int]:
     """The path of a set after each of its later steps, run by run."""
-    found = []
-    for run in range(runs):
-        path = np.uint64(run + 1)
-        for step in range(MOST_STEPS):
-            path = mix(mix(tokens ^ mix(np.array([path]))).min(keepdims=True) + path)[0]
-            if step + 1 >= FIRST_STEPS:
-                found.append(int(path.astype(np.int64)))
-    return found
+    path, found = np.arange(1, runs + 1, dtype=np.uint64), []
+    for step in range(MOST_STEPS):
+        salt = mix(path)[:, None]
+        # A long text is hashed piece by piece, so that memory does not grow with the runs.
+        least = [mix(tokens[at : at + 4096] ^ salt).min(axis=1) for at in range(0, len(tokens), 4096)]
+        path = mix(np.minimum.reduce(least) + path)
+        if step + 1 >= FIRST_STEPS:
+            found.append(path.astype(np.int64))
+    return np.stack(found, axis=1).ravel().tolist()
 
 
 def distinct_sets(docs: DataFrame, size: int, runs: int) -> DataFrame:
@@ -186,7 +189,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, reca
     share a class without a link.  A text without words is alone in its
     class.  Columns of ``docs`` with these names are replaced.
     """
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - threshold**FIRST_STEPS))
+    # Two sets in large buckets meet only where they share all steps.
+    runs = math.ceil(math.log(1 - recall) / math.log(1 - threshold**MOST_STEPS))
     rows = docs.drop("class_id", "n_links", "first_of_class").withColumn("row", F.monotonically_increasing_id()).checkpoint()
     described = distinct_sets(rows, size, runs).checkpoint()
     sets = described.filter("tokens is not null").dropDuplicates(["set"]).select("set", "tokens", "paths")

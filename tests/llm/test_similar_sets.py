@@ -33,3 +33,16 @@ def test_a_group_larger_than_a_bucket_counts_all_its_links(spark, monkeypatch):
     docs = spark.createDataFrame([(i, f"{words} end{i}") for i in range(40)], "doc_id long, text string")
     rows = similar_sets.near_duplicates(docs).collect()
     assert [(r["class_id"], r["n_links"]) for r in rows] == [(0, 39)] * 40
+
+
+def test_recall_holds_where_all_buckets_are_split(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "BUCKET", 1)
+    rng = random.Random(2)
+    texts = []
+    for _ in range(300):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(200)]
+        # Two close pairs, between which the similarity is just over the threshold.
+        texts += [" ".join(words[:n]) for n in (200, 199, 163, 162)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    linked = similar_sets.near_duplicates(docs).filter("n_links = 3").count()
+    assert linked >= 0.99 * len(texts)
