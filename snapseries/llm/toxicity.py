@@ -2,9 +2,9 @@
 
 Disguised words (``1d10t``, ``i d i o t``, ``idiooot``) are read as a noisy
 channel: every character may stand for itself or a look-alike letter, runs
-may be shorter than written, and gaps between single letters may be none.  A
-Viterbi search picks the reading that a character model of the corpus finds
-likeliest.  Restored words then count like plain ones in a word model learnt
+may be shorter than written, and a gap may end a word or not.  A Viterbi
+search picks the reading that fits the corpus best, by its common words and,
+for all others, by a model of its letters.  Restored words then count like plain ones in a word model learnt
 from labelled texts.
 """
 
@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -26,6 +28,12 @@ TOKEN = re.compile(r"(?:[^\W_]|[@$!|+*.\-_](?=[^\W_]))+")
 SPACED = re.compile(r"(?<!\w)[\w@$!|+](?:[ .\-_*][\w@$!|+]){2,}(?!\w)")
 #: What a disguise must show: a look-alike next to a letter, a letter three times in a row, or marks inside.
 DISGUISED = re.compile(r"[^\W\d_][\d@$!|+*.\-_]|[\d@$!|+][^\W\d_]|([^\W\d_])\1\1")
+#: Equal characters, also with gaps between them, or a gap.
+RUN = re.compile(r"([^ .\-_*])(?:[ .\-_*]*\1)*|[ .\-_*]+")
+#: Log probability that a look-alike symbol between letters, or an odd one at the end, is punctuation.
+SELDOM = math.log(0.001)
+#: Share of all words from which a word counts as common, so that there are a million at most.
+COMMON = 1e-6
 LONGEST_DISGUISE = 40
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
@@ -35,13 +43,18 @@ def model_letter(char: str) -> int:
     return LETTERS.find(char) + 1 or 27
 
 
-def letter_counts(texts) -> np.ndarray:
-    """Counts of letter triples in the plain words of ``texts``, edges included."""
+def plain_words(texts) -> Counter:
+    """How often each plain word stands in ``texts``."""
     words = Counter()
     for text in texts:
         words.update(re.findall(r"[^\W\d_]+", (text or "").lower()))
+    return words
+
+
+def triple_counts(words) -> np.ndarray:
+    """Counts of letter triples in ``words`` (pairs of word and count), edges included."""
     counts = np.zeros((28, 28, 28), np.int64)
-    for word, n in words.items():
+    for word, n in words:
         a = b = 0
         for c in [*map(model_letter, word), 0]:
             counts[a, b, c] += n
@@ -49,59 +62,122 @@ def letter_counts(texts) -> np.ndarray:
     return counts
 
 
-def character_model(docs: DataFrame) -> np.ndarray:
-    """Log probability of each letter after the two before it, counted over all of ``docs``."""
+def letter_counts(texts) -> np.ndarray:
+    """Counts of letter triples in the plain words of ``texts``, edges included."""
+    return triple_counts(plain_words(texts).items())
+
+
+def spelling_model(docs: DataFrame) -> tuple[np.ndarray, dict[str, float]]:
+    """Log probabilities of each letter after the two before it, and of the common words, over all of ``docs``."""
+
+    def count_words(frames):
+        for frame in frames:
+            words = plain_words(frame["text"])
+            if words:
+                yield pd.DataFrame({"word": pd.Series(list(words), dtype=object), "n": list(words.values())})
 
-    def count(frames):
+    def count_triples(frames):
         total = np.zeros((28, 28, 28), np.int64)
         for frame in frames:
-            total += letter_counts(frame["text"])
+            total += triple_counts(zip(frame["word"], frame["n"]))
         triple = np.flatnonzero(total)
         yield pd.DataFrame({"triple": triple, "n": total.ravel()[triple]})
 
-    rows = docs.select("text").mapInPandas(count, "triple long, n long").groupBy("triple").agg(F.sum("n")).collect()
+    words = docs.select("text").mapInPandas(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    total = words.agg(F.sum("n")).first()[0] or 1
+    common = {word: math.log(n / total) for word, n in words.filter((F.col("n") > 1) & (F.col("n") >= COMMON * total)).collect()}
     counts = np.full(28**3, 0.1)
-    for triple, n in rows:
+    for triple, n in words.mapInPandas(count_triples, "triple long, n long").groupBy("triple").agg(F.sum("n")).collect():
         counts[triple] += n
     counts = counts.reshape(28, 28, 28)
-    return np.log(counts / counts.sum(axis=2, keepdims=True))
-
-
-def restore(written: str, model: np.ndarray) -> str:
-    """The likeliest plain word behind ``written``."""
-    runs = [(m.group()[0], len(m.group())) for m in re.finditer(r"(.)\1*", re.sub(r"[ .\-_*]", "", written.lower()))]
-    best = {(0, 0): (0.0, "")}
-    for char, length in runs:
-        reached = {}
-        for letter in LOOK_ALIKES.get(char, char):
-            code = model_letter(letter)
-            for copies in {1, min(length, 2)}:
-                for (a, b), (score, word) in best.items():
-                    for _ in range(copies):
-                        score += model[a, b, code]
-                        a, b = b, code
-                    if score > reached.get((a, b), (-math.inf,))[0]:
-                        reached[a, b] = score, word + letter * copies
-        best = reached
-    return max((score + model[a, b, 0], word) for (a, b), (score, word) in best.items())[1]
-
-
-def word_reader(model: np.ndarray):
+    return np.log(counts / counts.sum(axis=2, keepdims=True)), common
+
+
+def readings(run: re.Match) -> list[tuple[str, float]]:
+    """What a run may stand for, with log probabilities; a space ends a word."""
+    char = run[1]
+    if char is None:
+        return [("", 0.0), (" ", 0.0)]
+    length = run[0].count(char)
+    gaps = length < len(run[0])
+    found = []
+    for c in LOOK_ALIKES.get(char, char):
+        found.append((c, 0.0))
+        if length > 1:
+            found.append((c + c, 0.0))
+        if gaps:
+            found.append((f"{c} {c}", 0.0))
+        if gaps and length > 2:
+            found += [(f"{c}{c} {c}", 0.0), (f"{c} {c}{c}", 0.0)]
+    if char in "@$!|+":
+        found.append((" ", 0.0 if char == "!" and run.end() == len(run.string) else SELDOM))
+    return found
+
+
+def speller(letters: np.ndarray, common: dict[str, float]):
+    """A function from a disguise to the likeliest plain words behind it."""
+    ordered = sorted(common)
+    rare = math.log(max(1 - sum(map(math.exp, common.values())), COMMON))
+
+    def follow(state, score: float, char: str):
+        """States after one more character: the start of a common word so far, or the last two letters of another one."""
+        if char == " ":
+            if not state:
+                yield "", score
+            elif isinstance(state, tuple):
+                yield "", score + letters[*state, 0]
+            elif state in common:
+                yield "", score + common[state]
+            return
+        code = model_letter(char)
+        if isinstance(state, tuple):
+            yield (state[1], code), score + letters[*state, code]
+            return
+        longer = state + char
+        at = bisect_left(ordered, longer)
+        if at < len(ordered) and ordered[at].startswith(longer):
+            yield longer, score
+        if not state:
+            yield (0, code), score + rare + letters[0, 0, code]
+
+    def restore(written: str) -> list[str]:
+        best = {"": (0.0, None)}
+        for choices in [*map(readings, RUN.finditer(written.lower())), [(" ", 0.0)]]:
+            reached = {}
+            for text, chance in choices:
+                for start, (score, before) in best.items():
+                    ends = [(start, score + chance)]
+                    for char in text:
+                        ends = [end for state, so_far in ends for end in follow(state, so_far, char)]
+                    for state, total in ends:
+                        if total > reached.get(state, (-math.inf,))[0]:
+                            reached[state] = total, (before, text)
+            best = reached
+        last, texts = best[""][1], []
+        while last:
+            last, text = last
+            texts.append(text)
+        return "".join(reversed(texts)).split()
+
+    return restore
+
+
+def word_reader(letters: np.ndarray, common: dict[str, float] | None = None):
     """A function from a text to its distinct words, plain and restored."""
-    restored = lru_cache(100_000)(lambda written: restore(written, model))
+    restored = lru_cache(100_000)(speller(letters, common or {}))
 
     def read(text: str | None) -> set[str]:
         text = (text or "").lower()
         words = set(re.findall(r"[^\W\d_]+", text))
         for token in {*TOKEN.findall(text), *SPACED.findall(text)}:
             if len(token) <= LONGEST_DISGUISE and (" " in token or DISGUISED.search(token)):
-                words.add(restored(token))
+                words.update(restored(token))
         return words
 
     return read
 
 
-def fit_words(labelled: DataFrame, model: np.ndarray, certainty: float = 5.0) -> dict[str, float]:
+def fit_words(labelled: DataFrame, model: tuple[np.ndarray, dict[str, float]], certainty: float = 5.0) -> dict[str, float]:
     """Weights of words that toxic texts hold clearly more often than others.
 
     ``labelled`` has text and toxic (0 or 1).  A weight is the log ratio of
@@ -111,7 +187,7 @@ def fit_words(labelled: DataFrame, model: np.ndarray, certainty: float = 5.0) ->
     """
 
     def words(frames):
-        read = word_reader(model)
+        read = word_reader(*model)
         for frame in frames:
             toxic, clean = Counter(), Counter()
             for text, label in zip(frame["text"], frame["toxic"]):
@@ -156,13 +232,14 @@ def fit_curve(evidence: np.ndarray, toxic: np.ndarray, n: np.ndarray) -> tuple[f
     return float(w[0]), float(w[1])
 
 
-def with_evidence(docs: DataFrame, model: np.ndarray, weights: dict[str, float]) -> DataFrame:
+def with_evidence(docs: DataFrame, model: tuple[np.ndarray, dict[str, float]], weights: dict[str, float]) -> DataFrame:
     """Add evidence: the weights of the text's distinct toxic words, damped so that each further one adds less."""
 
     @F.pandas_udf("double")
-    def evidence(texts: pd.Series) -> pd.Series:
-        read = word_reader(model)
-        return texts.map(lambda text: math.log1p(sum(weights.get(word, 0.0) for word in read(text)))).astype(float)
+    def evidence(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        read = word_reader(*model)
+        for texts in batches:
+            yield texts.map(lambda text: math.log1p(sum(weights.get(word, 0.0) for word in read(text)))).astype(float)
 
     return docs.withColumn("evidence", evidence("text"))
 
@@ -176,7 +253,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     ``docs`` is replaced.
     """
     labelled = labelled.filter("toxic is not null").select("text", "toxic")
-    model = character_model(docs)
+    model = spelling_model(docs)
     weights = fit_words(labelled, model)
     # Evidence is rounded, so that few rows describe all labelled texts.
     level = F.round("evidence", 2).alias("level")

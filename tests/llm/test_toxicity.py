@@ -18,6 +18,18 @@ def test_disguised_words_are_restored(written):
     assert "idiot" in read(f"you {written} there")
 
 
+def reader(*words):
+    counts = toxicity.letter_counts([*TEXTS, *words]) + 0.1
+    plain = toxicity.plain_words([*TEXTS, *words])
+    common = {word: np.log(n / plain.total()) for word, n in plain.items()}
+    return toxicity.word_reader(np.log(counts / counts.sum(axis=2, keepdims=True)), common)
+
+
+@pytest.mark.parametrize("written", ["a i d i o t", "y o u i d i o t", "i d i o t t a l k", "i d i i i o t", "you.1d10t"])
+def test_gaps_may_end_a_word(written):
+    assert "idiot" in reader("you are a idiot", "idiot idiot")(f"see {written}, there")
+
+
 def test_unseen_texts_are_scored_by_their_restored_words(spark):
     rows = [(i, text + (" idiot" if i % 3 == 0 else ""), int(i % 3 == 0)) for i, text in enumerate(TEXTS)]
     labelled = spark.createDataFrame([*rows, (0, "odd", None)], "doc_id long, text string, toxic int")
