@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "|": "il", "+": "t"}
-#: A written word with the look-alikes that may stand inside one.
-TOKEN = re.compile(r"(?:[^\W_]|[@$!|+*.\-_](?=[^\W_]))+")
+#: A written word with the look-alikes anywhere in it and marks between its characters.
+TOKEN = re.compile(r"(?:[^\W_]|[@$!|+])(?:[*.\-_]*(?:[^\W_]|[@$!|+]))*")
 SPACED = re.compile(r"(?<!\w)[\w@$!|+](?:[ .\-_*][\w@$!|+]){2,}(?!\w)")
 #: What a disguise must show: a look-alike next to a letter, a letter three times in a row, or marks inside.
 DISGUISED = re.compile(r"[^\W\d_][\d@$!|+*.\-_]|[\d@$!|+][^\W\d_]|([^\W\d_])\1\1")
