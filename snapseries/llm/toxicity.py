@@ -34,7 +34,6 @@ RUN = re.compile(r"([^ .\-_*])(?:[ .\-_*]*\1)*|[ .\-_*]+")
 SELDOM = math.log(0.001)
 #: Share of all words from which a word counts as common, so that there are a million at most.
 COMMON = 1e-6
-LONGEST_DISGUISE = 40
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -170,7 +169,7 @@ def word_reader(letters: np.ndarray, common: dict[str, float] | None = None):
         text = (text or "").lower()
         words = set(re.findall(r"[^\W\d_]+", text))
         for token in {*TOKEN.findall(text), *SPACED.findall(text)}:
-            if len(token) <= LONGEST_DISGUISE and (" " in token or DISGUISED.search(token)):
+            if " " in token or DISGUISED.search(token):
                 words.update(restored(token))
         return words
 

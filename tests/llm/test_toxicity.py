@@ -35,6 +35,11 @@ def test_symbols_stand_anywhere_in_a_word(written, word):
     assert word in reader("a hole", "asshole asshole idiot idiot")(f"you {written} there")
 
 
+@pytest.mark.parametrize("written", ["id" + "i" * 60 + "ot", " ".join("you are a idiot and you talk".replace(" ", "")), "1d10t" + "-walk" * 5000])
+def test_long_disguises_are_restored(written):
+    assert "idiot" in reader("you are a idiot", "idiot idiot")(f"see {written}, there")
+
+
 def test_unseen_texts_are_scored_by_their_restored_words(spark):
     rows = [(i, text + (" idiot" if i % 3 == 0 else ""), int(i % 3 == 0)) for i, text in enumerate(TEXTS)]
     labelled = spark.createDataFrame([*rows, (0, "odd", None)], "doc_id long, text string, toxic int")
