@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapseries.llm import decontamination, host_rules, pieces, repeats, sharding, similar_sets, toxicity, url_filter, warc
+from snapseries.llm import decontamination, host_rules, pieces, repeats, sharding, simhash, similar_sets, toxicity, url_filter, warc
 from snapseries.session import checkpoint_root, prepare, run_folder
 
 URL_RULES = [
@@ -115,3 +115,11 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     return kept.select(
         "doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The fingerprint of every document and the smallest id it is linked to by fingerprints that differ in three bits at most."""
+    docs = table(spark, root, "documents").select("doc_id", simhash.fingerprint("text").alias("fingerprint")).checkpoint()
+    return simhash.group_by_fingerprint(docs).select(
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
+    )
