@@ -18,7 +18,7 @@ def test_a_stream_reads_a_folder_of_part_files_like_one_file(spark, data_dir, tm
 def test_doubled_quotes_stand_for_one(spark):
     body = 'url_path,views_total,views_unique\n"/o/a/""q"", x",4,2\n'
     files = spark.createDataFrame([("o/a/2024-01-01_230000_top_paths_snapshot.csv", body)], "path string, body string")
-    row = snapshot_files._data_lines(files).select("_f.c0", "_f.c1").first()
+    row = snapshot_files._data_lines(files).select(F.col("cells")[0], F.col("cells")[1]).first()
     assert tuple(row) == ('/o/a/"q", x', "4")
 
 
