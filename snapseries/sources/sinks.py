@@ -298,8 +298,10 @@ def append_snapshot(df: DataFrame, root: str, kind: str) -> bool:
     """
     if df.isEmpty():
         return False
+    # Rows of one date go to few files, and a large date is split over several tasks.
     (
         df.withColumn("snapshot_date", F.to_date("snapshot_time"))
+        .hint("rebalance", "snapshot_date")
         .write.mode("append")
         .partitionBy("snapshot_date")
         .parquet(f"{root.rstrip('/')}/{kind}")
