@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapseries.plans.folding import stored
 from snapseries.session import prepare, run_folder
 from snapseries.sources import sinks
 from snapseries.sources.payloads import ISO_PATTERN
@@ -93,7 +92,7 @@ def collect(payloads: DataFrame, out: str) -> DataFrame:
     spark = payloads.sparkSession
     staged = run_folder(spark, "delivery")
     items(payloads).write.partitionBy("dataset").parquet(staged)
-    landed = stored(spark, staged)
+    landed = sinks.stored(spark, staged)
     landed = items(payloads) if landed is None else landed
     found = receipts(landed).checkpoint()
     landed.filter("bad").select("payload_id", "repo", "snapshot_time", "kind", "page").write.mode("append").parquet(f"{out}/bad_payloads")

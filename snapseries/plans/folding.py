@@ -6,7 +6,6 @@ every listed one; whoever owns the files may then delete or archive them.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,13 +59,6 @@ def judge_files(files: DataFrame) -> DataFrame:
     return named.withColumn("rows", rows).select("path", "repo", reason.alias("reason"), "rows")
 
 
-def stored(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def fold_files(files: DataFrame, prior: DataFrame, store: str, on_error: str = "quarantine", retire: bool = True) -> DataFrame:
     """Fold the files not yet retired into ``<store>/traffic``; one receipt row per file.
 
@@ -81,7 +73,7 @@ def fold_files(files: DataFrame, prior: DataFrame, store: str, on_error: str = "
     if on_error not in ("fail", "quarantine"):
         raise ValueError("on_error must be 'fail' or 'quarantine'")
     spark = files.sparkSession
-    retired, listed = stored(spark, f"{store}/retired"), stored(spark, f"{store}/quarantined")
+    retired, listed = sinks.stored(spark, f"{store}/retired"), sinks.stored(spark, f"{store}/quarantined")
     pending = files if retired is None else files.join(retired.select("path"), "path", "left_anti")
     judged = judge_files(pending).checkpoint()
     bad = judged.filter("reason is not null").select("path", "reason")

@@ -81,19 +81,15 @@ def refresh_star_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_change_log(spark: SparkSession, samples: DataFrame, store: str) -> DataFrame:
-    """Append new samples to a stored change log and return the log.
+    """Add new samples to a stored change log and return the log.
 
-    The stored log and the new samples are combined and the change-only rule
-    is applied again; because the rule is idempotent, rows already in the log
-    stay, and a sample that repeats the last logged count is not added.
+    All samples are kept in ``<store>/samples``, since a late one can turn a
+    sample that repeated the one before it into a change.
     """
-    previous = sinks.read_latest(spark, store)
-    combined = samples.select("repo", "sampled_at", "stargazers_count")
-    if previous is not None:
-        combined = combined.unionByName(previous.select("repo", "sampled_at", "stargazers_count"))
-    log = ct.change_only_log(combined)
-    sinks.publish(log, store, replaces=previous is not None, note="change log")
-    return sinks.read_latest(spark, store)
+    samples.select("repo", "sampled_at", "stargazers_count").distinct().write.mode("append").parquet(f"{store}/samples")
+    log = ct.change_only_log(spark.read.parquet(f"{store}/samples"))
+    sinks.publish(log, f"{store}/log", replaces=True, note="change log")
+    return sinks.read_latest(spark, f"{store}/log")
 
 
 def latest_sample(spark: SparkSession, root: str) -> DataFrame:

@@ -6,7 +6,6 @@ and returns one DataFrame; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -186,13 +185,6 @@ def publish_series(spark: SparkSession, root: str, store: str | None = None, pre
     return sinks.read_latest(spark, store).select(*TRAFFIC_COLS)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def compact(
     spark: SparkSession,
     fragments: DataFrame,
@@ -212,7 +204,7 @@ def compact(
     and only when given; nothing is deleted otherwise.
     """
     pending = fragments
-    consumed_before = _read_or_none(spark, manifest)
+    consumed_before = sinks.stored(spark, manifest)
     if consumed_before is not None:
         pending = fragments.join(
             consumed_before.select("repo", "snapshot_time"), ["repo", "snapshot_time"], "left_anti"

@@ -4,151 +4,57 @@ Plain Parquet has no atomic replace, so a table is a folder of immutable
 versions plus a small version log::
 
     <store>/v=<version>/part-*.parquet   one complete copy per version
-    <store>/p=<version>/part-*.parquet   rows added after a version (optional)
-    <store>/_versions/part-*.parquet     (version, path, note, kind), appended last
+    <store>/_versions/part-*.parquet     (version, path, note), appended last
 
 A writer writes a complete new version first (Spark's commit protocol adds
 ``_SUCCESS`` when every task has committed) and only then appends one row to
 the version log.  A reader takes the newest logged version, so it sees the
-previous complete version or the new one, never a mix.  Appending the same
-input twice yields a new version with the same rows.
-
-Tables whose rows only ever merge by a per-key maximum can instead grow by
-*parts*: a batch writes just its own rows and logs them, and a reader merges
-the newest full version with the parts logged after it
-(:func:`read_accumulated`).  A batch then costs what its rows cost, not what
-the whole table costs; :func:`compact` folds the parts into a new full
-version when they pile up.
-
-Time-keyed tables can also be kept *by month*
-(:func:`publish_months`): a full version is written partitioned by the
-UTC month of its time column, and the log holds one row per month naming
-that month's folder.  :func:`compact_months` then rewrites only the months
-the pending parts touch, however many years the table spans, and logs the
-new folders of those months; a reader takes the newest folder of every
-month plus the parts logged after the last write.  A store has one writer
-at a time (a stream's batches run in order).
+previous complete version or the new one, never a mix.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("version", T.LongType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("note", T.StringType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("month", T.StringType()),
-    ]
-)
-FULL, PART = "full", "part"
-# A full version written by month, and the folder of one month.
-FULL_MONTHS, MONTH = "full_months", "month"
-MONTH_COL = "_month"
-# Folder name Spark gives rows whose partition value is null.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LOG_SCHEMA = "version long, path string, note string"
 
 
 class StoreExistsError(RuntimeError):
     """Raised when a publish would silently replace an existing stored table."""
 
 
-def _log_path(store: str) -> str:
-    return f"{store.rstrip('/')}/_versions"
-
-
-def versions(spark: SparkSession, store: str) -> DataFrame | None:
-    """The version log of a store, or None when nothing was ever published."""
+def stored(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet rows below ``path``, or None when nothing was ever written there."""
     try:
-        return spark.read.schema(_LOG_SCHEMA).parquet(_log_path(store))
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException:
         return None
 
 
-def _log_entries(spark: SparkSession, store: str) -> list:
-    log = versions(spark, store)
-    return [] if log is None else log.select("version", "path", "kind", "month").collect()
-
-
-def _base(entries: list):
-    """The newest full version entry (plain or by month), or None."""
-    fulls = [e for e in entries if e["kind"] in (FULL, FULL_MONTHS)]
-    return max(fulls, key=lambda e: e["version"]) if fulls else None
-
-
-def _latest_full(entries: list) -> tuple[int, str] | None:
-    fulls = [e for e in entries if e["kind"] in (FULL, FULL_MONTHS)]
-    if not fulls:
-        return None
-    top = max(fulls, key=lambda e: e["version"])
-    return top["version"], top["path"]
-
-
-def _next_after(entries: list) -> int:
-    top = max((e["version"] for e in entries), default=None)
-    return max(int(time.time() * 1000), (top + 1) if top is not None else 0)
+def versions(spark: SparkSession, store: str) -> DataFrame | None:
+    """The version log of a store, or None when nothing was ever published."""
+    return stored(spark, f"{store.rstrip('/')}/_versions", _LOG_SCHEMA)
 
 
 def latest_version(spark: SparkSession, store: str) -> tuple[int, str] | None:
     """(version, path) of the newest complete version, or None."""
-    return _latest_full(_log_entries(spark, store))
-
-
-def _log(spark: SparkSession, store: str, version: int, path: str, note: str, kind: str) -> None:
-    _log_rows(spark, store, [(version, path, note, kind, None)])
-
-
-def _log_rows(spark: SparkSession, store: str, rows: list[tuple]) -> None:
-    """Append log rows in one file, so readers see all of them or none."""
-    spark.createDataFrame(rows, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(store))
-
-
-def _month_view(entries: list) -> tuple[dict[str, str], list[str]]:
-    """For a store kept by month: newest folder per month, and the parts logged after the last write."""
-    base = _base(entries)
-    since = base["version"]
-    months: dict[str, tuple[int, str]] = {}
-    for e in entries:
-        if e["kind"] == MONTH and e["version"] >= since:
-            if e["month"] not in months or e["version"] > months[e["month"]][0]:
-                months[e["month"]] = (e["version"], e["path"])
-    written = max([since, *[v for v, _ in months.values()]])
-    parts = [e["path"] for e in entries if e["kind"] == PART and e["version"] > written]
-    return {m: p for m, (_, p) in months.items()}, parts
+    log = versions(spark, store)
+    newest = None if log is None else log.agg(F.max(F.struct("version", "path"))).first()[0]
+    return newest and (newest["version"], newest["path"])
 
 
 def read_latest(spark: SparkSession, store: str) -> DataFrame | None:
     """Rows of the newest complete version, or None when the store is empty."""
-    entries = _log_entries(spark, store)
-    base = _base(entries)
-    if base is None:
-        return None
-    if base["kind"] == FULL:
-        return spark.read.parquet(base["path"])
-    months, _ = _month_view(entries)
-    if not months:
-        return None
-    paths = list(months.values())
-    return spark.read.schema(spark.read.parquet(paths[0]).schema).parquet(*paths)
+    newest = latest_version(spark, store)
+    return newest and spark.read.parquet(newest[1])
 
 
-def publish(
-    df: DataFrame,
-    store: str,
-    *,
-    replaces: bool,
-    note: str = "",
-    sort_within: list[str] | None = None,
-) -> str:
+def publish(df: DataFrame, store: str, *, replaces: bool, note: str = "") -> str:
     """Write ``df`` as the store's new complete version and return its path.
 
     ``replaces`` states that the caller derived ``df`` from the store's
@@ -157,138 +63,17 @@ def publish(
     :class:`StoreExistsError` is raised, so a run that forgot its input
     cannot wipe history.
     """
-    spark = df.sparkSession
-    entries = _log_entries(spark, store)
-    current = _latest_full(entries)
+    spark, store = df.sparkSession, store.rstrip("/")
+    current = latest_version(spark, store)
     if current is not None and not replaces:
         raise StoreExistsError(f"{store} already holds version {current[0]}; name it as the previous aggregate")
-    version = _next_after(entries)
-    path = f"{store.rstrip('/')}/v={version}-{uuid.uuid4().hex[:8]}"
-    out = df.sortWithinPartitions(*sort_within) if sort_within else df
-    out.write.mode("errorifexists").parquet(path)
-    _log(spark, store, version, path, note, FULL)
-    return path
-
-
-def append_part(df: DataFrame, store: str, note: str = "") -> str:
-    """Write ``df`` as a part of the store, visible to readers once logged."""
-    spark = df.sparkSession
-    version = _next_after(_log_entries(spark, store))
-    path = f"{store.rstrip('/')}/p={version}-{uuid.uuid4().hex[:8]}"
+    version = max(int(time.time() * 1000), current[0] + 1 if current else 0)
+    path = f"{store}/v={version}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(path)
-    _log(spark, store, version, path, note, PART)
+    spark.createDataFrame([(version, path, note)], _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{store}/_versions")
     return path
 
 
-def read_accumulated(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame | None:
-    """The newest full version with every part logged after it, as one DataFrame.
-
-    Rows are not merged here; the caller reduces them by its key (for
-    example a per-key maximum).  None when the store is empty.
-    """
-    entries = _log_entries(spark, store)
-    if not entries:
-        return None
-    base = _base(entries)
-    if base is not None and base["kind"] == FULL_MONTHS:
-        months, parts = _month_view(entries)
-        paths = [*months.values(), *parts]
-        if not paths:
-            return spark.createDataFrame([], schema)
-        return spark.read.schema(schema).parquet(*paths)
-    fulls = [e for e in entries if e["kind"] == FULL]
-    since = max((e["version"] for e in fulls), default=-1)
-    paths = [e["path"] for e in entries if (e["kind"] == FULL and e["version"] == since) or
-             (e["kind"] == PART and e["version"] > since)]
-    if not paths:
-        return None
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def compact(merged: DataFrame, store: str, note: str = "compaction") -> str:
-    """Publish the merged rows of the full version and its parts as a new full version."""
-    return publish(merged, store, replaces=True, note=note)
-
-
-def _month_key(time_col: str):
-    """The UTC month of ``time_col`` as ``yyyy-MM-dd`` text (the session time zone is UTC)."""
-    return F.date_format(F.date_trunc("month", F.col(time_col)), "yyyy-MM-dd")
-
-
-def _write_months(df: DataFrame, time_col: str, path: str) -> list[str]:
-    """Write ``df`` partitioned by month into ``path``; return the months written.
-
-    The month folders are read back from the written files' paths, so no
-    second pass over the rows is needed.
-    """
-    df.withColumn(MONTH_COL, _month_key(time_col)).write.mode("errorifexists").partitionBy(MONTH_COL).parquet(path)
-    try:
-        files = df.sparkSession.read.parquet(path).inputFiles()
-    except AnalysisException:
-        # No rows: the folder holds only the commit marker.
-        return []
-    marker = f"/{MONTH_COL}="
-    return sorted({f.split(marker, 1)[1].split("/", 1)[0] for f in files if marker in f})
-
-
-def publish_months(df: DataFrame, store: str, time_col: str = "time", *, replaces: bool, note: str = "") -> str:
-    """:func:`publish`, partitioned by the UTC month of ``time_col`` with one log row per month.
-
-    The base row and the month rows are logged in one append, so a reader
-    sees the whole version or none of it.
-    """
-    spark = df.sparkSession
-    entries = _log_entries(spark, store)
-    current = _latest_full(entries)
-    if current is not None and not replaces:
-        raise StoreExistsError(f"{store} already holds version {current[0]}; name it as the previous aggregate")
-    version = _next_after(entries)
-    path = f"{store.rstrip('/')}/m={version}-{uuid.uuid4().hex[:8]}"
-    months = _write_months(df, time_col, path)
-    rows = [(version, path, note, FULL_MONTHS, None)]
-    rows += [(version, f"{path}/{MONTH_COL}={m}", note, MONTH, m) for m in months]
-    _log_rows(spark, store, rows)
-    return path
-
-
-def compact_months(
-    spark: SparkSession,
-    store: str,
-    schema: T.StructType,
-    merge: Callable[[DataFrame], DataFrame],
-    time_col: str = "time",
-    note: str = "compaction",
-) -> list[str]:
-    """Fold the pending parts into new folders of only the months they touch.
-
-    ``merge`` reduces rows to one per key (for example a per-key maximum);
-    it sees the touched months' current rows together with the parts.
-    The touched months are a distinct list of calendar months, small
-    whatever the table size.  A store without a by-month version is
-    rewritten whole by month once.  Returns the months rewritten.
-    """
-    entries = _log_entries(spark, store)
-    base = _base(entries)
-    if base is None or base["kind"] != FULL_MONTHS:
-        rows = read_accumulated(spark, store, schema)
-        if rows is None:
-            return []
-        publish_months(merge(rows), store, time_col, replaces=True, note=note)
-        return [e["month"] for e in _log_entries(spark, store) if e["kind"] == MONTH]
-    months, parts = _month_view(entries)
-    if not parts:
-        return []
-    pending = spark.read.schema(schema).parquet(*parts)
-    touched = [r[0] or NULL_PARTITION for r in pending.select(_month_key(time_col)).distinct().collect()]
-    current = [months[m] for m in touched if m in months]
-    rows = pending if not current else spark.read.schema(schema).parquet(*current).unionByName(pending)
-    version = _next_after(entries)
-    path = f"{store.rstrip('/')}/c={version}-{uuid.uuid4().hex[:8]}"
-    written = _write_months(merge(rows), time_col, path)
-    _log_rows(spark, store, [(version, f"{path}/{MONTH_COL}={m}", note, MONTH, m) for m in written])
-    return written
-
-
 def append_snapshot(df: DataFrame, root: str, kind: str) -> bool:
     """Append rows as a time-stamped snapshot, partitioned by snapshot date.
 

@@ -1,161 +1,68 @@
 """A change-only log of sampled star totals, kept as samples stream in.
 
-Samples may arrive in any order and in any batch cuts.  A late sample that
-falls between two logged ones can change whether its successor is kept, so
-the stream keeps every distinct sample in a sample table beside the
-checkpoint.  A batch changes a repository's log only from its earliest new
-sample (its *cut*) on: the rule for a sample depends only on the sample
-just before it.  Each batch therefore takes, per repository it touched,
-the last stored sample before the cut (one aggregate, no sort), recomputes
-the log from the cut on, and appends that tail with its cut as a logged
-part.  A reader keeps a row unless a later batch of the same repository
-has a cut at or before it.  A batch thus writes only the tails it changed.
-The result after any sequence of batches equals the batch log over all
-samples, and replaying a batch changes nothing.
+Spark keeps the distinct samples of each repository and month as state.  When
+a batch brings samples of a month, in whatever order, the month's own log is
+made anew and appended: its first sample and each that differs from the one
+before.  A reader applies the same rule once more to all appended rows.  That
+drops the first samples that repeat the month before and rows that a late
+sample has overtaken, so nothing appended ever has to be replaced.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from snapseries.operators.counters import change_only_log
 from snapseries.session import prepare, run_folder
 from snapseries.sources import sinks
-from snapseries.streaming.common import run_available, table_stream
+from snapseries.streaming.common import append, run_available, table_stream
 
 LOG_COLS = ["repo", "sampled_at", "stargazers_count"]
+SAMPLE = ["micros", "count"]
 
 
-_PART_SCHEMA = T.StructType(
-    [
-        T.StructField("repo", T.StringType()),
-        T.StructField("sampled_at", T.TimestampType()),
-        T.StructField("stargazers_count", T.LongType()),
-        T.StructField("epoch", T.LongType()),
-        T.StructField("cut", T.TimestampType()),
-        T.StructField("mark", T.BooleanType()),
-    ]
-)
-
-
-def current_log(spark: SparkSession, store: str) -> DataFrame | None:
-    """The change-only log: stored rows not replaced by a later batch's tail.
-
-    Every batch logs, per repository it touched, one marker row with its
-    cut (null cut: the whole log was recomputed).  A row of batch ``e`` is
-    kept unless a later batch of its repository recomputed from a cut at or
-    before the row's time.  A null-time sample sorts first, so only a whole
-    recomputation replaces it.  Replayed batches log the same rows twice;
-    they are taken once.
-    """
-    rows = sinks.read_accumulated(spark, store, _PART_SCHEMA)
-    if rows is None:
-        return None
-    batches = rows.groupBy("repo", "epoch").agg(
-        F.min("cut").alias("cut"), F.max(F.col("cut").isNull()).alias("_whole")
-    )
-    later = Window.partitionBy("repo").orderBy(F.col("epoch").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    replaced_from = batches.select(
-        "repo",
-        "epoch",
-        F.min("cut").over(later).alias("_later_cut"),
-        F.coalesce(F.max("_whole").over(later), F.lit(False)).alias("_later_whole"),
-    )
-    kept = (
-        rows.where(~F.coalesce(F.col("mark"), F.lit(False)))
-        .join(replaced_from, ["repo", "epoch"], "inner")
-        .where(
-            ~F.col("_later_whole")
-            & (F.col("_later_cut").isNull() | F.col("sampled_at").isNull() | (F.col("sampled_at") < F.col("_later_cut")))
-        )
-    )
-    return kept.select(*LOG_COLS).distinct()
-
-
-def log_tails(new: DataFrame, all_samples: DataFrame) -> DataFrame:
-    """Per repository of ``new``: its cut and the change-only log from the cut on.
-
-    The cut is the earliest new sample time, or null (recompute the whole
-    log) when a new sample has no time.  The log continues from the last
-    stored sample before the cut, taken by one aggregate.  Returns the tail
-    rows plus one marker row per repository (``mark`` true) carrying the cut.
-    """
-    cuts = new.groupBy("repo").agg(
-        F.when(F.count(F.lit(1)) > F.count("sampled_at"), F.lit(None).cast("timestamp"))
-        .otherwise(F.min("sampled_at"))
-        .alias("cut")
-    )
-    touched = all_samples.join(cuts, "repo", "inner")
-    before = F.col("cut").isNotNull() & (F.col("sampled_at").isNull() | (F.col("sampled_at") < F.col("cut")))
-    seeds = (
-        touched.where(before)
-        .groupBy("repo", "cut")
-        .agg(F.max(F.struct("sampled_at", "stargazers_count")).alias("_last"))
-        .select(
-            "repo",
-            (F.col("cut") - F.expr("INTERVAL 1 MICROSECOND")).alias("sampled_at"),
-            F.col("_last.stargazers_count").alias("stargazers_count"),
-        )
-    )
-    tail_samples = touched.where(~before).select(*LOG_COLS)
-    logged = change_only_log(tail_samples.unionByName(seeds)).join(cuts, "repo", "inner")
-    tail = logged.where(F.col("cut").isNull() | (F.col("sampled_at") >= F.col("cut")))
-    markers = cuts.select(
-        "repo",
-        F.lit(None).cast("timestamp").alias("sampled_at"),
-        F.lit(None).cast("long").alias("stargazers_count"),
-        "cut",
-        F.lit(True).alias("mark"),
-    )
-    return tail.select(*LOG_COLS, "cut", F.lit(False).alias("mark")).unionByName(markers)
+def month_log(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add a month's new samples to its state and return its changes."""
+    known = [pd.DataFrame(dict(zip(SAMPLE, state.get)))] if state.exists else []
+    samples = pd.concat([*known, *(frame[SAMPLE] for frame in frames)]).drop_duplicates().sort_values(SAMPLE)
+    state.update(tuple(samples[column].tolist() for column in SAMPLE))
+    changes = samples[samples["count"] != samples["count"].shift()]
+    yield changes.assign(repo=key[0], dated=key[1] is not None)
 
 
 def maintain_change_log(
     spark: SparkSession,
     samples: DataFrame,
     store: str,
-    state: str,
     checkpoint: str,
     stop_after_batches: int | None = None,
-    compact_every: int = 50,
 ) -> DataFrame:
-    """Keep the change-only log at ``store``; ``state`` holds the distinct samples."""
-
-    def on_batch(batch: DataFrame, epoch: int) -> None:
-        new = batch.select(*LOG_COLS).distinct()
-        new.write.mode("append").parquet(state)
-        tails = log_tails(new, spark.read.parquet(state).select(*LOG_COLS))
-        sinks.append_part(tails.withColumn("epoch", F.lit(epoch).cast("long")), store, note=f"epoch {epoch}")
-        if compact_every and (epoch + 1) % compact_every == 0:
-            merged = current_log(spark, store).select(
-                *LOG_COLS,
-                F.lit(epoch).cast("long").alias("epoch"),
-                F.lit(None).cast("timestamp").alias("cut"),
-                F.lit(False).alias("mark"),
-            )
-            sinks.compact(merged, store, note=f"compaction after epoch {epoch}")
+    """Keep the changes of a sample stream below ``store`` and return the log.
 
-    run_available(samples, on_batch, checkpoint, stop_after_batches=stop_after_batches)
-    latest = current_log(spark, store)
-    if latest is None:
-        try:
-            return change_only_log(spark.read.parquet(state)).select(*LOG_COLS)
-        except AnalysisException:
-            return samples.sparkSession.createDataFrame([], samples.select(*LOG_COLS).schema)
-    return latest
+    The log equals the batch rule over all samples for any arrival order and
+    batch cuts, and across restarts.  A sample without a time comes first.
+    """
+    by_month = samples.select(
+        "repo", F.date_format("sampled_at", "yyyy-MM").alias("month"),
+        F.coalesce(F.unix_micros("sampled_at"), F.lit(0)).alias("micros"), F.col("stargazers_count").alias("count"),
+    ).groupBy("repo", "month")
+    changes = by_month.applyInPandasWithState(
+        month_log, "micros long, count long, repo string, dated boolean", "micros array<long>, count array<long>",
+        "update", GroupStateTimeout.NoTimeout,
+    ).select("repo", F.when(F.col("dated"), F.timestamp_micros("micros")).alias("sampled_at"), F.col("count").alias("stargazers_count"))
+    run_available(
+        changes, lambda batch, _: append(batch, store, "sampled_at"), checkpoint, output_mode="update", stop_after_batches=stop_after_batches
+    )
+    rows = sinks.stored(spark, store, changes.schema)
+    return spark.createDataFrame([], changes.schema) if rows is None else change_only_log(rows).select(*LOG_COLS)
 
 
 def stream_star_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Run the sample stream over the landed table and return the change-only log."""
-    prepare(spark)
-    run = run_folder(spark, "stream_star_change_log")
-    return maintain_change_log(
-        spark,
-        table_stream(spark, root, "star_samples"),
-        f"{run}/log",
-        f"{run}/samples",
-        f"{run}/checkpoint",
-    ).select(*LOG_COLS)
+    run = run_folder(prepare(spark), "stream_star_change_log")
+    return maintain_change_log(spark, table_stream(spark, root, "star_samples"), f"{run}/changes", f"{run}/checkpoint")

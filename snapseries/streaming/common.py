@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapseries.sources.tables import SCHEMAS
 
@@ -33,6 +34,16 @@ def folder_stream(
     return reader.parquet(folder)
 
 
+def append(rows: DataFrame, path: str, time_col: str) -> None:
+    """Append ``rows`` to the Parquet table at ``path``, one folder per UTC month of ``time_col``.
+
+    The rows of a month go to few files, and a large month is split over
+    several tasks.
+    """
+    monthly = rows.withColumn("month", F.date_format(time_col, "yyyy-MM"))
+    monthly.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(path)
+
+
 def run_available(
     stream: DataFrame,
     batch_fn: Callable[[DataFrame, int], None],

@@ -1,15 +1,12 @@
 """Daily maxima maintained by a streaming aggregation.
 
 A stateful ``groupBy(key, day).agg(max)`` runs in update mode: each batch
-emits the keys whose maximum changed, and the sink appends them to the
-versioned table as a logged part.  Maxima only grow, so a reader takes the
-per-key maximum over the newest month folders and later parts; a batch
-writes only the keys it changed, and a compaction rewrites only the months
-its parts touch.  The state store and the stream's offsets live in the
-checkpoint, so a stop and restart neither loses nor double-counts input.
-By default there is no watermark, so no row is dropped for lateness; a
-lateness bound can be set to free the state of closed days.  Repeated rows
-leave a maximum unchanged.
+emits the keys whose maximum changed and appends them to plain Parquet files
+by month.  Maxima only grow, so a reader takes the maximum per key.  The
+state and the stream's offsets live in the checkpoint, so a stop and restart
+neither loses nor double-counts input.  By default there is no watermark, so
+no row is dropped for lateness; a lateness bound can be set to free the state
+of closed days.  Repeated rows leave a maximum unchanged.
 """
 
 from __future__ import annotations
@@ -20,7 +17,7 @@ from pyspark.sql import functions as F
 from snapseries.functions.timecols import utc_midnight
 from snapseries.session import prepare, run_folder
 from snapseries.sources import sinks
-from snapseries.streaming.common import run_available, table_stream
+from snapseries.streaming.common import append, run_available, table_stream
 
 
 def maintain_daily_max(
@@ -32,7 +29,6 @@ def maintain_daily_max(
     store: str,
     checkpoint: str,
     stop_after_batches: int | None = None,
-    compact_every: int = 50,
     lateness: str | None = None,
 ) -> DataFrame:
     """Keep per (keys, UTC day of ``time_col``) the maximum of each value column.
@@ -57,22 +53,13 @@ def maintain_daily_max(
             .select(*keys, F.col("_day.start").alias("time"), *values.values())
         )
 
-    out_schema = daily.schema
-
-    def merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys, "time").agg(*[F.max(out).alias(out) for out in values.values()])
-
-    def current() -> DataFrame:
-        rows = sinks.read_accumulated(spark, store, out_schema)
-        return spark.createDataFrame([], out_schema) if rows is None else merge(rows)
-
-    def on_batch(batch: DataFrame, epoch: int) -> None:
-        sinks.append_part(batch, store, note=f"epoch {epoch}")
-        if compact_every and (epoch + 1) % compact_every == 0:
-            sinks.compact_months(spark, store, out_schema, merge, note=f"compaction after epoch {epoch}")
-
-    run_available(daily, on_batch, checkpoint, output_mode="update", stop_after_batches=stop_after_batches)
-    return current()
+    run_available(
+        daily, lambda batch, _: append(batch, store, "time"), checkpoint, output_mode="update", stop_after_batches=stop_after_batches
+    )
+    rows = sinks.stored(spark, store, daily.schema)
+    if rows is None:
+        return spark.createDataFrame([], daily.schema)
+    return rows.groupBy(*keys, "time").agg(*[F.max(out).alias(out) for out in values.values()])
 
 
 def stream_counter_daily_max(spark: SparkSession, root: str) -> DataFrame:

@@ -1,20 +1,12 @@
 """Keep the daily traffic table current as fragments land.
 
-Fragments are read as a file stream.  Each micro-batch lists the snapshots
-in it that hold a day after their snapshot time, reduces its good rows to
-daily maxima and appends them to the stored aggregate as a logged part
-(:func:`snapseries.sources.sinks.append_part`); readers merge the last full
-version and its parts by per-column maximum.  A batch therefore writes only
-its own days, however large the table; every ``compact_every`` batches the
-parts are folded into new folders of just the months they touch.  No watermark is used: a
-watermark is global, so a backfill or a snapshot landing a year late would
-be dropped, while the maximum merge accepts data of any lateness.
-Replaying a batch after a crash is harmless, because the maximum is
-idempotent.
-
-A snapshot is checked within the batch that carries it, so a snapshot's
-rows are expected to land together (one delivery per file), as the
-collector writes them.
+Each micro-batch appends the fragments it brings, one row per snapshot and
+day, to plain Parquet files by month, and lists the snapshots it has seen to
+hold a day after their own time.  The daily table is what a reader makes of
+both: the greatest value per day over all snapshots not listed and the
+aggregate stored before.  So a snapshot that turns out bad in a later batch
+loses the rows it brought earlier, and a batch replayed after a stop changes
+nothing.  No watermark is used: a snapshot landing a year late still counts.
 """
 
 from __future__ import annotations
@@ -27,19 +19,34 @@ from snapseries.session import prepare, run_folder
 from snapseries.sources import sinks
 from snapseries.sources import snapshot_files as sf
 from snapseries.sources.tables import METRICS, SCHEMAS, Tables
-from snapseries.streaming.common import run_available, table_stream
+from snapseries.streaming.common import append, run_available, table_stream
 
 TRAFFIC_COLS = ["repo", "time", *METRICS]
 
 
-def _merge_daily(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("repo", "time").agg(*[F.max(m).alias(m) for m in METRICS]).select(*TRAFFIC_COLS)
+def current_table(spark: SparkSession, store: str, future_log: str) -> DataFrame:
+    """The daily table as of the last finished batch."""
+    landed = sinks.stored(spark, f"{store}/landed", SCHEMAS["traffic_fragments"])
+    listed = sinks.stored(spark, future_log)
+    if landed is not None and listed is not None:
+        landed = landed.join(listed.select("repo", "snapshot_time").distinct(), ["repo", "snapshot_time"], "left_anti")
+    base = sinks.read_latest(spark, f"{store}/base")
+    if landed is None and base is None:
+        return spark.createDataFrame([], SCHEMAS["prior_traffic"])
+    return rc.merge_aggregate(base, landed).select(*TRAFFIC_COLS)
 
 
-def current_table(spark: SparkSession, store: str) -> DataFrame | None:
-    """The maintained daily table: newest month folders and later parts merged by maximum."""
-    rows = sinks.read_accumulated(spark, store, SCHEMAS["prior_traffic"])
-    return None if rows is None else _merge_daily(rows)
+def keep_fragments(fragments: DataFrame, store: str, future_log: str) -> None:
+    """Append one batch of fragments, and first the snapshots that it shows to be bad."""
+    future = fragments.where("time > snapshot_time").groupBy("repo", "snapshot_time").agg(F.max("time").alias("max_time"))
+    future.write.mode("append").parquet(future_log)
+    days = fragments.groupBy("repo", "snapshot_time", "time").agg(*[F.max(m).alias(m) for m in METRICS])
+    append(days, f"{store}/landed", "time")
+
+
+def seed(spark: SparkSession, prior: DataFrame | None, store: str) -> None:
+    if prior is not None and sinks.latest_version(spark, f"{store}/base") is None:
+        sinks.publish(prior.select(*TRAFFIC_COLS), f"{store}/base", replaces=False, note="initial aggregate")
 
 
 def merge_stream(
@@ -50,31 +57,17 @@ def merge_stream(
     checkpoint: str,
     future_log: str,
     stop_after_batches: int | None = None,
-    compact_every: int = 50,
 ) -> DataFrame:
-    """Fold a fragment stream into the aggregate at ``store``.
+    """Fold a fragment stream into the table at ``store`` and return it.
 
     ``prior`` seeds an empty store.  Snapshots holding a future day are
-    appended to ``future_log``.  Returns the maintained table.
+    listed in ``future_log``.
     """
-    if prior is not None and sinks.latest_version(spark, store) is None:
-        sinks.publish_months(prior.select(*TRAFFIC_COLS), store, replaces=False, note="initial aggregate")
-
-    def on_batch(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        try:
-            rc.future_snapshots(batch).withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(future_log)
-            daily = rc.reconcile_fragments(rc.good_fragments(batch)).select(*TRAFFIC_COLS)
-            sinks.append_part(daily, store, note=f"epoch {epoch}")
-        finally:
-            batch.unpersist()
-        if compact_every and (epoch + 1) % compact_every == 0:
-            sinks.compact_months(
-                spark, store, SCHEMAS["prior_traffic"], _merge_daily, note=f"compaction after epoch {epoch}"
-            )
-
-    run_available(fragments, on_batch, checkpoint, stop_after_batches=stop_after_batches)
-    return current_table(spark, store)
+    seed(spark, prior, store)
+    run_available(
+        fragments, lambda batch, _: keep_fragments(batch, store, future_log), checkpoint, stop_after_batches=stop_after_batches
+    )
+    return current_table(spark, store, future_log)
 
 
 def merge_file_stream(
@@ -87,41 +80,27 @@ def merge_file_stream(
     future_log: str,
     max_files_per_trigger: int | None = None,
     stop_after_batches: int | None = None,
-    compact_every: int = 50,
 ) -> DataFrame:
     """Keep the daily table current from fragment CSV files landing in ``folder``.
 
-    Each micro-batch of new files is checked (files breaking the declared
-    layout are listed in ``violations_log`` and give no rows), parsed by
-    column name, and folded in like the table stream.
+    Files breaking the declared layout are listed in ``violations_log`` and
+    give no rows; the others are parsed by column name and folded in like
+    the table stream.
     """
-    if prior is not None and sinks.latest_version(spark, store) is None:
-        sinks.publish_months(prior.select(*TRAFFIC_COLS), store, replaces=False, note="initial aggregate")
+    seed(spark, prior, store)
     files = sf.stream_files(spark, folder, f"_{sf.FRAGMENT}.csv", max_files_per_trigger)
 
     def on_batch(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        try:
-            sf.schema_violations(batch).withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(violations_log)
-            fragments = sf.scan_fragments(batch).persist()
-            rc.future_snapshots(fragments).withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(future_log)
-            daily = rc.reconcile_fragments(rc.good_fragments(fragments)).select(*TRAFFIC_COLS)
-            sinks.append_part(daily, store, note=f"epoch {epoch}")
-            fragments.unpersist()
-        finally:
-            batch.unpersist()
-        if compact_every and (epoch + 1) % compact_every == 0:
-            sinks.compact_months(
-                spark, store, SCHEMAS["prior_traffic"], _merge_daily, note=f"compaction after epoch {epoch}"
-            )
+        sf.schema_violations(batch).withColumn("epoch", F.lit(epoch)).write.mode("append").parquet(violations_log)
+        keep_fragments(sf.scan_fragments(batch), store, future_log)
 
     run_available(files, on_batch, checkpoint, stop_after_batches=stop_after_batches)
-    return current_table(spark, store)
+    return current_table(spark, store, future_log)
 
 
 def future_snapshots_listed(spark: SparkSession, future_log: str) -> DataFrame:
-    """Snapshots the stream set aside, each once (replays may list one twice)."""
-    return spark.read.parquet(future_log).select("repo", "snapshot_time", "max_time", "rows").distinct()
+    """Snapshots the stream set aside, each once with its latest day."""
+    return spark.read.parquet(future_log).groupBy("repo", "snapshot_time").agg(F.max("max_time").alias("max_time"))
 
 
 def stream_traffic(spark: SparkSession, root: str) -> DataFrame:
@@ -129,10 +108,5 @@ def stream_traffic(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(prepare(spark), root)
     run = run_folder(spark, "stream_traffic")
     return merge_stream(
-        spark,
-        table_stream(spark, root, "traffic_fragments"),
-        t.prior_traffic,
-        f"{run}/traffic",
-        f"{run}/checkpoint",
-        f"{run}/future_snapshots",
-    ).select(*TRAFFIC_COLS)
+        spark, table_stream(spark, root, "traffic_fragments"), t.prior_traffic, run, f"{run}/checkpoint", f"{run}/future_snapshots"
+    )

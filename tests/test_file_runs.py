@@ -64,7 +64,7 @@ def test_bad_files_can_stop_the_run(spark, scratch):
     given = spark.createDataFrame([(f["path"], f["body"]) for f in files()], "path string, body string")
     with pytest.raises(folding.BadFilesError, match="6 bad files"):
         folding.fold_files(given, prior, f"{scratch}/store", on_error="fail")
-    assert folding.stored(spark, f"{scratch}/store/retired") is None and sinks.read_latest(spark, f"{scratch}/store/traffic") is None
+    assert sinks.stored(spark, f"{scratch}/store/retired") is None and sinks.read_latest(spark, f"{scratch}/store/traffic") is None
     good = given.filter("path like '%-03-05%' or path like '%-03-07%'")
     folding.fold_files(good, prior, f"{scratch}/store", on_error="fail", retire=False)
     assert folding.fold_files(good, prior, f"{scratch}/store").count() == 2

@@ -10,13 +10,13 @@ import pytest
 
 from snapseries.operators import reconcile as rc
 from snapseries.operators.counters import change_only_log
-from snapseries.plans import traffic
+from snapseries.plans import growth, traffic
 from snapseries.sources import sinks
 from snapseries.sources.tables import Tables
 from snapseries.streaming import change_log, daily_max
 from snapseries.streaming import traffic as stream_traffic
 from snapseries.streaming.common import folder_stream
-from tables_support import arrow_schema
+from tables_support import arrow_schema, ts, utc, write_table
 
 
 def test_publish_refuses_to_replace_unnamed_history(spark, scratch):
@@ -66,8 +66,7 @@ def test_traffic_stream_equals_batch_across_a_restart(spark, sf001, scratch):
     # Snapshots land whole, one delivery per file: cut by landing time.
     frags = t.traffic_fragments
     split_into_files(spark, frags, "traffic_fragments", folder, ["landed_at", "repo", "snapshot_time"], 6)
-    args = dict(prior=t.prior_traffic, store=f"{scratch}/store", checkpoint=f"{scratch}/cp", future_log=f"{scratch}/future",
-                compact_every=2)
+    args = dict(prior=t.prior_traffic, store=f"{scratch}/store", checkpoint=f"{scratch}/cp", future_log=f"{scratch}/future")
     stream_traffic.merge_stream(spark, folder_stream(spark, folder, "traffic_fragments", 1), stop_after_batches=2, **args)
     out = stream_traffic.merge_stream(spark, folder_stream(spark, folder, "traffic_fragments", 1), **args)
     batch = traffic.history_from(frags, t.prior_traffic)
@@ -83,7 +82,7 @@ def test_daily_max_stream_survives_a_restart(spark, sf001, scratch):
     # Arrival order differs from time order: files cut by count, not by time.
     split_into_files(spark, t.star_samples, "star_samples", folder, ["stargazers_count"], 5)
     kwargs = dict(keys=["repo"], time_col="sampled_at", values={"stargazers_count": "stars"},
-                  store=f"{scratch}/store", checkpoint=f"{scratch}/cp", compact_every=3)
+                  store=f"{scratch}/store", checkpoint=f"{scratch}/cp")
     daily_max.maintain_daily_max(spark, folder_stream(spark, folder, "star_samples", 1), stop_after_batches=2, **kwargs)
     out = daily_max.maintain_daily_max(spark, folder_stream(spark, folder, "star_samples", 1), **kwargs)
     from snapseries.operators.counters import resample_daily
@@ -97,7 +96,7 @@ def test_change_log_stream_handles_any_arrival_order(spark, sf001, scratch):
     t = Tables(spark, sf001)
     folder = f"{scratch}/samples"
     split_into_files(spark, t.star_samples, "star_samples", folder, ["stargazers_count", "sampled_at"], 4)
-    kwargs = dict(store=f"{scratch}/log", state=f"{scratch}/state", checkpoint=f"{scratch}/cp")
+    kwargs = dict(store=f"{scratch}/log", checkpoint=f"{scratch}/cp")
     change_log.maintain_change_log(spark, folder_stream(spark, folder, "star_samples", 1), stop_after_batches=2, **kwargs)
     out = change_log.maintain_change_log(spark, folder_stream(spark, folder, "star_samples", 1), **kwargs)
     want = change_only_log(t.star_samples)
@@ -145,37 +144,26 @@ def test_series_files_round_trip(spark, sf001, scratch):
     assert with_repo == daily.select("repo").distinct().count()
 
 
-def test_month_compaction_rewrites_only_touched_months(spark, scratch):
-    import datetime as dt
-
-    from pyspark.sql import types as T
-
-    store = f"{scratch}/store"
-    schema = T.StructType([T.StructField("repo", T.StringType()), T.StructField("time", T.TimestampType()),
-                           T.StructField("v", T.LongType())])
-
-    def day(m, d):
-        return dt.datetime(2024, m, d)
+def test_a_bad_snapshot_split_over_batches_leaves_no_rows(spark, scratch):
+    """Made-up fragments: one snapshot shows only in its second file that its clock was wrong."""
+    good = dict(repo="o/r", snapshot_time=ts("2024-03-05 23:00"), views_total=3)
+    bad = dict(repo="o/r", snapshot_time=ts("2024-03-06 01:00"), views_total=900)
+    files = [[{**good, "time": ts("2024-03-05")}, {**bad, "time": ts("2024-03-05")}], [{**bad, "time": ts("2024-03-07")}], [{**bad, "time": ts("2024-03-01")}]]
+    folder = f"{scratch}/landing"
+    for i, rows in enumerate(files):
+        write_table(folder, "traffic_fragments", rows)
+        os.rename(f"{folder}/traffic_fragments.parquet", f"{folder}/{i}.parquet")
+    args = dict(prior=None, store=f"{scratch}/store", checkpoint=f"{scratch}/cp", future_log=f"{scratch}/future")
+    for stop in (1, None):
+        out = stream_traffic.merge_stream(spark, folder_stream(spark, folder, "traffic_fragments", 1), stop_after_batches=stop, **args)
+    assert [(utc(r.time), r.views_total, r.clones_total) for r in out.collect()] == [(ts("2024-03-05"), 3, 0)]
 
-    def merge(rows):
-        return rows.groupBy("repo", "time").agg(F.max("v").alias("v"))
 
-    base = [("o/a", day(1, 5), 1), ("o/a", day(2, 5), 2), ("o/a", day(3, 5), 3), ("o/b", None, 4)]
-    sinks.publish_months(spark.createDataFrame(base, schema), store, replaces=False)
-    with pytest.raises(sinks.StoreExistsError):
-        sinks.publish_months(spark.createDataFrame(base, schema), store, replaces=False)
-    sinks.append_part(spark.createDataFrame([("o/a", day(2, 5), 9), ("o/a", day(2, 6), 1)], schema), store)
-    sinks.append_part(spark.createDataFrame([("o/b", None, 7)], schema), store)
-    assert sorted(sinks.compact_months(spark, store, schema, merge)) == ["2024-02-01", sinks.NULL_PARTITION]
-    newest = max((r["version"], r["path"]) for r in sinks.versions(spark, store).where("kind = 'month'").collect())
-    written = {os.path.basename(p) for p in os.listdir(os.path.dirname(newest[1])) if p.startswith("_month=")}
-    assert written == {"_month=2024-02-01", f"_month={sinks.NULL_PARTITION}"}
-    want = [("o/a", day(1, 5), 1), ("o/a", day(2, 5), 9), ("o/a", day(2, 6), 1), ("o/a", day(3, 5), 3), ("o/b", None, 7)]
-    got = merge(sinks.read_accumulated(spark, store, schema)).collect()
-    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
-    assert sorted(map(tuple, sinks.read_latest(spark, store).collect()), key=str) == sorted(want, key=str)
-    # Nothing pending: a second compaction writes nothing.
-    assert sinks.compact_months(spark, store, schema, merge) == []
+def test_a_late_sample_turns_a_repeat_into_a_change(spark, scratch):
+    samples = lambda *rows: spark.createDataFrame([("o/r", ts(day), n) for day, n in rows], "repo string, sampled_at timestamp, stargazers_count long")
+    growth.append_change_log(spark, samples(("2024-03-01", 5), ("2024-03-10", 5)), scratch)
+    log = growth.append_change_log(spark, samples(("2024-03-05", 7)), scratch)
+    assert sorted(r.stargazers_count for r in log.collect()) == [5, 5, 7]
 
 
 def test_daily_max_lateness_bound_drops_only_rows_behind_the_watermark(spark, scratch):
@@ -238,7 +226,7 @@ def test_change_log_tails_replace_rows_a_late_sample_invalidates(spark, scratch)
         cols = list(zip(*rows))
         table = pa.table({"repo": cols[0], "sampled_at": cols[1], "stargazers_count": cols[2]}, schema=schema)
         pq.write_table(table, f"{folder}/part-{i:03d}.parquet")
-    kwargs = dict(store=f"{scratch}/log", state=f"{scratch}/state", checkpoint=f"{scratch}/cp", compact_every=2)
+    kwargs = dict(store=f"{scratch}/log", checkpoint=f"{scratch}/cp")
     change_log.maintain_change_log(spark, folder_stream(spark, folder, "star_samples", 1), stop_after_batches=3, **kwargs)
     out = change_log.maintain_change_log(spark, folder_stream(spark, folder, "star_samples", 1), **kwargs)
     everything = spark.read.schema(out.schema).parquet(folder)
@@ -247,20 +235,3 @@ def test_change_log_tails_replace_rows_a_late_sample_invalidates(spark, scratch)
     got_a = [(r["sampled_at"].hour + 24 * (r["sampled_at"].day - 1), r["stargazers_count"])
              for r in out.where("repo = 'o/a'").orderBy("sampled_at").collect()]
     assert got_a == [(1, 5), (20, 6), (40, 7), (50, 5)]
-
-
-def test_an_empty_table_published_by_month_reads_back_empty(spark, scratch):
-    from pyspark.sql import types as T
-
-    store = f"{scratch}/store"
-    schema = T.StructType([T.StructField("repo", T.StringType()), T.StructField("time", T.TimestampType()),
-                           T.StructField("v", T.LongType())])
-    sinks.publish_months(spark.createDataFrame([], schema), store, replaces=False)
-    assert sinks.read_accumulated(spark, store, schema).count() == 0
-    sinks.append_part(spark.createDataFrame([("o/a", None, 1)], schema), store)
-
-    def merge(rows):
-        return rows.groupBy("repo", "time").agg(F.max("v").alias("v"))
-
-    assert sinks.compact_months(spark, store, schema, merge) == [sinks.NULL_PARTITION]
-    assert [tuple(r) for r in sinks.read_accumulated(spark, store, schema).collect()] == [("o/a", None, 1)]
