@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from hashlib import sha256
 from itertools import compress
 
 import ahocorasick
@@ -173,13 +174,15 @@ BYTES = Units(
 )
 
 
-def remove_repeats(docs: DataFrame, kind: Units) -> DataFrame:
+def remove_repeats(docs: DataFrame, kind: Units, digest: bool = False) -> DataFrame:
     """Add kept, n_units, n_removed and n_spans (removed runs) to ``docs``; one row per input row.
 
     A unit goes when it lies in a window of ``kind.window`` units that also
     starts anywhere else, in the same text or another, so every copy of a
     passage goes.  ``kept`` holds the remaining units as UTF-8.  A null text
-    has no units.  Columns of ``docs`` with these names are replaced.
+    has no units.  Columns of ``docs`` with these names are replaced.  With
+    ``digest``, ``kept`` is the SHA-256 of those units, as lowercase hex in
+    UTF-8, so that no text has to be moved back to its row.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "repeats")
@@ -213,6 +216,7 @@ def remove_repeats(docs: DataFrame, kind: Units) -> DataFrame:
         places = np.union1d(places, texts.windows(np.isin(texts.keys, sure)))
         gone = np.split(kind.locate(texts, places), texts.ends[:-1])
         rest = [kind.join(units, out) for units, out in zip(texts.units, gone)]
+        rest = [sha256(kept).hexdigest().encode() for kept in rest] if digest else rest
         cut = pd.DataFrame({
             "kept": rest, "n_units": [len(units) for units in texts.units], "n_removed": [int(out.sum()) for out in gone],
             "n_spans": [int(np.count_nonzero(np.diff(out.astype(np.int8), prepend=0) > 0)) for out in gone],
@@ -233,7 +237,7 @@ def remove_repeats(docs: DataFrame, kind: Units) -> DataFrame:
     cleaned = by_shard.cogroup(anchors.unionByName(windows).groupBy("shard")).applyInPandas(
         remove, "__row long, kept binary, n_units long, n_removed long, n_spans long"
     )
-    none = {"kept": F.lit("").cast("binary"), "n_units": F.lit(0), "n_removed": F.lit(0), "n_spans": F.lit(0)}
+    none = {"kept": F.lit(sha256().hexdigest() if digest else "").cast("binary"), "n_units": F.lit(0), "n_removed": F.lit(0), "n_spans": F.lit(0)}
     return rows.join(cleaned, "__row", "left").withColumns(
         {name: F.coalesce(name, value) for name, value in none.items()}
     ).drop("__row")
