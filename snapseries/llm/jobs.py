@@ -71,10 +71,15 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
-def learning_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Texts with their toxic label, without the held-out documents."""
-    labels = table(spark, root, "labels").select("doc_id", "toxic")
-    return table(spark, root, "documents").select("doc_id", "text").join(labels, "doc_id").filter(~held_out())
+def learning_rows(spark: SparkSession, root: str, most: int = 50_000) -> DataFrame:
+    """Texts with their toxic label, without the held-out documents.
+
+    Of more than ``most`` labels, about as many are drawn by a hash of the
+    id.  So few can be sent to where the texts are read.
+    """
+    labels = table(spark, root, "labels").filter("toxic is not null").filter(~held_out()).select("doc_id", "toxic")
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(max(labels.count(), most))) < most
+    return table(spark, root, "documents").select("doc_id", "text").join(F.broadcast(labels.filter(drawn)), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
@@ -86,14 +91,14 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Every document's words without the passages of 35 words or more that occur elsewhere."""
-    kept = repeats.remove_repeats(table(spark, root, "documents").select("doc_id", "text"), repeats.WORDS)
-    return kept.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+    kept = repeats.remove_repeats(table(spark, root, "documents").select("doc_id", "text"), repeats.WORDS, digest=True)
+    return kept.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.decode("kept", "UTF-8").alias("kept_sha256"))
 
 
 def near_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
     """The class of near-duplicates of every document and how many different texts it is linked to."""
     docs = table(spark, root, "documents").select("doc_id", "text")
-    return similar_sets.near_duplicates(docs).select("doc_id", "class_id", "n_links")
+    return similar_sets.duplicate_classes(docs).select("doc_id", "class_id", "n_links")
 
 
 def piece_model() -> pieces.Model:
@@ -111,9 +116,9 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     """Every document's bytes without the strings of 200 bytes or more that occur elsewhere."""
-    kept = repeats.remove_repeats(table(spark, root, "documents").select("doc_id", "text"), repeats.BYTES)
+    kept = repeats.remove_repeats(table(spark, root, "documents").select("doc_id", "text"), repeats.BYTES, digest=True)
     return kept.select(
-        "doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+        "doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.decode("kept", "UTF-8").alias("kept_sha256")
     )
 
 

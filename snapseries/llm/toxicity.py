@@ -16,6 +16,7 @@ from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -28,6 +29,8 @@ TOKEN = re.compile(r"(?:[^\W_]|[@$!|+])(?:[*.\-_]*(?:[^\W_]|[@$!|+]))*")
 SPACED = re.compile(r"(?<!\w)[\w@$!|+](?:[ .\-_*][\w@$!|+]){2,}(?!\w)")
 #: What a disguise must show: a look-alike next to a letter, a letter three times in a row, or marks inside.
 DISGUISED = re.compile(r"[^\W\d_][\d@$!|+*.\-_]|[\d@$!|+][^\W\d_]|([^\W\d_])\1\1")
+#: A letter three times in a row.
+STRETCHED = re.compile(r"([^\W\d_])\1\1")
 #: Equal characters, also with gaps between them, or a gap.
 RUN = re.compile(r"([^ .\-_*])(?:[ .\-_*]*\1)*|[ .\-_*]+")
 #: Log probability that a look-alike symbol between letters, or an odd one at the end, is punctuation.
@@ -167,8 +170,16 @@ def word_reader(letters: np.ndarray, common: dict[str, float] | None = None):
 
     def read(text: str | None) -> set[str]:
         text = (text or "").lower()
-        words = set(re.findall(r"[^\W\d_]+", text))
-        for token in {*TOKEN.findall(text), *SPACED.findall(text)}:
+        words, odd = set(), set()
+        for part in set(text.split()):
+            # Nearly all parts are plain words, which need no further look.
+            part = part.strip(".,;:?()")
+            (words if part.isalpha() else odd).add(part)
+        if STRETCHED.search(text):
+            odd.update(filter(STRETCHED.search, words))
+        words.update(*(re.findall(r"[^\W\d_]+", part) for part in odd))
+        tokens = chain(SPACED.findall(text), *map(TOKEN.findall, odd))
+        for token in set(tokens):
             if " " in token or DISGUISED.search(token):
                 words.update(restored(token))
         return words
