@@ -10,10 +10,11 @@ Enough runs are made for two sets at the threshold to meet with the wanted recal
 from __future__ import annotations
 
 import math
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapseries.llm.repeats import SPACES, gram_hashes, mix, word_hashes
@@ -45,18 +46,49 @@ def paths(tokens: np.ndarray, runs: int) -> list[int]:
     return np.stack(found, axis=1).ravel().tolist()
 
 
-def distinct_sets(docs: DataFrame, size: int, runs: int) -> DataFrame:
-    """Add set (a hash of the shingles), tokens and paths to ``docs``; null where a text has no words."""
+def set_number(tokens: np.ndarray) -> int | None:
+    """A hash of the whole set; null without tokens."""
+    return int.from_bytes(blake2b(tokens, digest_size=8).digest(), signed=True) if len(tokens) else None
+
+
+def set_of(size: int) -> Column:
+    """The number of a text's set of shingles; null where it has no words."""
+
+    @F.pandas_udf("long")
+    def number(texts: pd.Series) -> pd.Series:
+        return pd.Series([set_number(shingles(text, size)) for text in texts], dtype="Int64")
+
+    return number("text")
+
+
+def with_paths(docs: DataFrame, size: int, runs: int) -> DataFrame:
+    """Rows (doc_id, set, paths) for each of ``docs``; without the shingles, so that little is stored."""
+
+    def describe(frames):
+        for frame in frames:
+            sets = [shingles(text, size) for text in frame["text"]]
+            yield pd.DataFrame({
+                "doc_id": frame["doc_id"], "set": pd.array([set_number(s) for s in sets], "Int64"),
+                "paths": [paths(s, runs) if len(s) else None for s in sets],
+            })
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInPandas(describe, f"doc_id {kind}, set long, paths array<long>")
+
+
+def with_tokens(docs: DataFrame, size: int) -> DataFrame:
+    """The shingles of each distinct set of ``docs``, as (set, tokens).
+
+    They are cut to 32 bits, half of what there would be to move.  Texts of
+    n and m shingles then share n * m / 2**32 more by chance, mostly none.
+    """
 
     def describe(frames):
         for frame in frames:
-            sets = [shingles(text, size) for text in frame.pop("text")]
-            frame["tokens"] = [s.tobytes() if len(s) else None for s in sets]
-            frame["paths"] = [paths(s, runs) if len(s) else None for s in sets]
-            yield frame
+            sets = [s for s in (shingles(text, size) for text in frame["text"]) if len(s)]
+            yield pd.DataFrame({"set": map(set_number, sets), "tokens": [(s >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets]})
 
-    rows = docs.select("row", "text").mapInPandas(describe, "row long, tokens binary, paths array<long>")
-    return rows.withColumn("set", F.xxhash64("tokens", F.sha1("tokens")))
+    return docs.select("text").mapInPandas(describe, "set long, tokens binary").dropDuplicates(["set"])
 
 
 def compare(ids: np.ndarray, tokens: list[np.ndarray], side: np.ndarray | None, earlier: np.ndarray, threshold: float):
@@ -96,8 +128,8 @@ def compare(ids: np.ndarray, tokens: list[np.ndarray], side: np.ndarray | None,
     return ids[linked], ids[label[linked]], similar.sum(axis=1)[linked]
 
 
-def similar_sets(sets: DataFrame, runs: int, threshold: float) -> DataFrame:
-    """Rows (a, b, links) that join all sets met as similar; ``sets`` has set, tokens and paths."""
+def similar_sets(sets: DataFrame, tokens: DataFrame, runs: int, threshold: float) -> DataFrame:
+    """Rows (a, b, links) that join all sets met as similar; ``sets`` has set and paths, ``tokens`` set and tokens."""
     steps = MOST_STEPS - FIRST_STEPS + 1
     step = sets.select("set", F.posexplode("paths").alias("at", "path"))
     sizes = step.groupBy("at", "path").agg(F.count("*").alias("n"))
@@ -115,7 +147,7 @@ def similar_sets(sets: DataFrame, runs: int, threshold: float) -> DataFrame:
     own = chosen.groupBy("set").agg(F.map_from_entries(F.collect_list(F.struct("run", "bucket"))).alias("by_run"))
     # A set without a bucket in some run gets its own hash there, which no other set has.
     buckets = F.transform(F.sequence(F.lit(0), F.lit(runs - 1)), lambda r: F.coalesce(F.col("by_run")[r], F.col("set")))
-    rows = sets.join(own, "set").select("set", "tokens", buckets.alias("buckets"))
+    rows = tokens.join(own, "set").select("set", "tokens", buckets.alias("buckets"))
     # Every part of a bucket meets itself and each other part, in a block of its own.
     parts = F.ceil(F.col("n") / BUCKET)
     pair = lambda other: F.struct(
@@ -147,7 +179,7 @@ def similar_sets(sets: DataFrame, runs: int, threshold: float) -> DataFrame:
             if end - start > 1:
                 at = slice(start, end)
                 earlier = np.stack(met[at])[:, : run[start]]
-                sets = [np.frombuffer(t, np.uint64) for t in tokens[at]]
+                sets = [np.frombuffer(t, np.uint32) for t in tokens[at]]
                 found.append(compare(ids[at], sets, None if inner[start] else side[at], earlier, threshold))
         if found:
             yield pd.DataFrame(dict(zip(("a", "b", "links"), map(np.concatenate, zip(*found)))))
@@ -179,6 +211,42 @@ def components(links: DataFrame) -> DataFrame:
             return labels.select(F.col("a").alias("id"), F.col("label").alias("component"))
 
 
+def classify(docs: DataFrame, size: int, threshold: float, recall: float) -> tuple[DataFrame, DataFrame]:
+    """The set of each document, as (doc_id, set, ...), and of each set the first document of its class and the number of links."""
+    # Two sets in large buckets meet only where they share all steps.
+    runs = math.ceil(math.log(1 - recall) / math.log(1 - threshold**MOST_STEPS))
+    members = with_paths(docs, size, runs).checkpoint()
+    sets = members.filter("set is not null").dropDuplicates(["set"]).select("set", "paths")
+    links = similar_sets(sets, with_tokens(docs, size), runs, threshold).checkpoint()
+    counts = links.groupBy(F.col("a").alias("set")).agg(F.sum("links").alias("n_links"))
+    joined = components(links).withColumnRenamed("id", "set")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "set")).alias("first")
+    by_set = (
+        members.filter("set is not null").groupBy("set").agg(first).join(joined, "set", "left").join(counts, "set", "left")
+        .select("set", "first", F.coalesce("component", "set").alias("component"), F.coalesce("n_links", F.lit(0)).alias("n_links")).checkpoint()
+    )
+    leaders = by_set.groupBy("component").agg(F.min("first").alias("leader"))
+    return members, by_set.join(leaders, "component").select(
+        F.col("set").alias("__set"), F.col("leader").alias("__leader"), F.col("n_links").alias("__links")
+    )
+
+
+def with_class(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """Add class_id, n_links and first_of_class to ``docs`` by its column __set, which goes."""
+    alone = F.col("__set").isNull()
+    leads = (F.col("__leader.set") == F.col("__set")) & F.col("__leader.doc_id").eqNullSafe(F.col("doc_id"))
+    return docs.join(classes, "__set", "left").withColumns({
+        "class_id": F.when(alone, F.col("doc_id")).otherwise(F.col("__leader.doc_id")),
+        "n_links": F.coalesce("__links", F.lit(0)), "first_of_class": alone | leads,
+    }).drop("__set", "__leader", "__links")
+
+
+def duplicate_classes(docs: DataFrame, size: int = 5, threshold: float = 0.8, recall: float = 0.998) -> DataFrame:
+    """The class of each document as :func:`near_duplicates` tells it, without the other columns of ``docs``."""
+    members, classes = classify(docs, size, threshold, recall)
+    return with_class(members.select("doc_id", F.col("set").alias("__set")), classes)
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, recall: float = 0.998) -> DataFrame:
     """Add class_id, n_links and first_of_class to ``docs``; one row per input row.
 
@@ -187,22 +255,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, threshold: float = 0.8, reca
     them.  ``class_id`` is the smallest doc_id of the class and n_links the
     number of different other sets found similar.  Documents with equal sets
     share a class without a link.  A text without words is alone in its
-    class.  Columns of ``docs`` with these names are replaced.
+    class.  Rows that agree in doc_id and words count as one document, so all
+    of them are first of their class, or none.  Columns of ``docs`` with these
+    names are replaced.  Texts are read three times rather than stored.
     """
-    # Two sets in large buckets meet only where they share all steps.
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - threshold**MOST_STEPS))
-    rows = docs.drop("class_id", "n_links", "first_of_class").withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    described = distinct_sets(rows, size, runs).checkpoint()
-    sets = described.filter("tokens is not null").dropDuplicates(["set"]).select("set", "tokens", "paths")
-    links = similar_sets(sets, runs, threshold).checkpoint()
-    counts = links.groupBy(F.col("a").alias("set")).agg(F.sum("links").alias("n_links"))
-    joined = components(links).withColumnRenamed("id", "set")
-    group = F.when(F.col("set").isNull(), F.col("row")).otherwise(F.coalesce("component", "set"))
-    members = (
-        described.select("row", F.when(F.col("tokens").isNotNull(), F.col("set")).alias("set"))
-        .join(counts, "set", "left").join(joined, "set", "left")
-        .select("row", F.struct(F.col("set").isNull().alias("alone"), group.alias("id")).alias("group"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    )
-    placed = rows.join(members, "row").checkpoint()
-    first = placed.groupBy("group").agg(F.min("doc_id").alias("class_id"), F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first"))
-    return placed.join(first, "group").withColumn("first_of_class", F.col("row") == F.col("first")).drop("group", "row", "first")
+    docs = docs.drop("class_id", "n_links", "first_of_class")
+    _, classes = classify(docs, size, threshold, recall)
+    return with_class(docs.withColumn("__set", set_of(size)), classes)
