@@ -2,11 +2,14 @@
 
 A host with few documents says little about itself, so its failure rate is
 drawn towards the rate of all hosts by a beta prior fitted to the hosts.
-A host whose shrunk rate stays above the limit loses all its documents.
+A host whose shrunk rate is far above what that prior expects loses all its
+documents.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -116,25 +119,31 @@ def beta_prior(hosts: DataFrame) -> tuple[float, float]:
     return max(mean * strength, 1e-3), max((1 - mean) * strength, 1e-3)
 
 
-def host_verdicts(judged: DataFrame, host: str, limit: float) -> DataFrame:
-    """One row per host: documents, failures, shrunk failure rate and whether it stays within ``limit``."""
+def host_verdicts(judged: DataFrame, host: str, spread: float, most: float) -> DataFrame:
+    """One row per host: documents, failures, shrunk failure rate and whether that is usual for these hosts.
+
+    Usual is up to ``spread`` standard deviations of the prior above its
+    mean, and never more than ``most``.
+    """
     hosts = judged.groupBy(host).agg(
         F.count("*").alias("n"), F.sum(F.col("rule_failed").cast("long")).alias("failed")
     )
     a, b = beta_prior(hosts)
+    limit = min(a / (a + b) + spread * math.sqrt(a * b / (a + b + 1)) / (a + b), most)
     rate = (F.col("failed") + a) / (F.col("n") + a + b)
     return hosts.withColumn("host_rate", rate).withColumn("host_kept", rate <= limit)
 
 
-def judge_documents(docs: DataFrame, host: str = "source", limit: float = 0.5) -> DataFrame:
+def judge_documents(docs: DataFrame, host: str = "source", spread: float = 3.0, most: float = 0.5) -> DataFrame:
     """Text figures and verdict of every document; one row per input row.
 
     A document is kept when it passes the base rules and its host's shrunk
-    failure rate is at most ``limit``.  Documents without a host are judged
+    failure rate is usual: within ``spread`` standard deviations of the rates
+    that hosts have here, and at most ``most``.  Documents without a host are judged
     by the base rules alone.  Returns doc_id, the host and the figures.
     """
     rows = docs.select("doc_id", F.col(host).alias("host"), "text")
     judged = with_failures(text_figures(rows)).checkpoint()
-    hosts = host_verdicts(judged.filter("host is not null"), "host", limit)
+    hosts = host_verdicts(judged.filter("host is not null"), "host", spread, most)
     kept = ~F.col("base_failed") & F.coalesce(F.col("host_kept"), F.lit(True))
     return judged.join(hosts.select("host", "host_rate", "host_kept"), "host", "left").withColumn("kept", kept)
