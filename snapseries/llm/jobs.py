@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapseries.llm import decontamination, host_rules, pieces, repeats, sharding, simhash, similar_sets, toxicity, url_filter, warc
+from snapseries.llm import byte_repeats, decontamination, host_rules, pieces, repeats, sharding, simhash, similar_sets, toxicity, url_filter, warc
 from snapseries.session import checkpoint_root, prepare, run_folder
 
 URL_RULES = [
@@ -116,7 +116,7 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
     """Every document's bytes without the strings of 200 bytes or more that occur elsewhere."""
-    kept = repeats.remove_repeats(table(spark, root, "documents").select("doc_id", "text"), repeats.BYTES, digest=True)
+    kept = byte_repeats.remove_repeated_bytes(table(spark, root, "documents").select("doc_id", "text"), digest=True)
     return kept.select(
         "doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.decode("kept", "UTF-8").alias("kept_sha256")
     )

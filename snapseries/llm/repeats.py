@@ -4,10 +4,10 @@ Documents are dealt into shards of bounded size, where equal texts are looked
 at once, and passages are narrowed down in two rounds: first by one
 anchor per window (the smallest hash of the short grams in it, which equal
 windows share), then, where the surroundings of a recurring anchor differ, by
-the windows that hold it.  For words, each shard
-compiles its recurring passages into an Aho-Corasick automaton and streams its
-texts through it; for bytes, the windows found are marked where they stand.  Only hashes are compared across shards, one per shard at
-most, so a passage that a third of all texts share weighs no more than others.
+the windows that hold it.  Each shard compiles its recurring passages into an
+Aho-Corasick automaton and streams its texts through it.  Only hashes are
+compared across shards, one per shard at most, so a passage that a third of all
+texts share weighs no more than others.
 """
 
 from __future__ import annotations
@@ -159,21 +159,6 @@ def join_words(words: list[str], gone: np.ndarray) -> bytes:
 WORDS = Units(35, 8, SPACES.findall, word_hashes, locate, join_words)
 
 
-def cover(texts: Shard, places: np.ndarray) -> np.ndarray:
-    """Which units lie in a window that starts at one of ``places``."""
-    edges = np.zeros(len(texts.hashes) + 1, np.int64)
-    edges[places] += 1
-    edges[places + texts.kind.window] -= 1
-    return np.cumsum(edges)[:-1] > 0
-
-
-BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64))
-BYTES = Units(
-    200, 64, str.encode, lambda text: BYTE_HASHES[np.frombuffer(text, np.uint8)], cover,
-    lambda text, gone: np.frombuffer(text, np.uint8)[~gone].tobytes(),
-)
-
-
 def remove_repeats(docs: DataFrame, kind: Units, digest: bool = False) -> DataFrame:
     """Add kept, n_units, n_removed and n_spans (removed runs) to ``docs``; one row per input row.
 

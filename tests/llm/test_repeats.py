@@ -29,15 +29,3 @@ def test_repeated_word_windows_go(spark, monkeypatch, shard_chars):
     assert len(rows) == len(texts)
     for row, (n, gone, rest) in zip(rows, brute(texts, repeats.SPACES.findall, 6)):
         assert (row["n_units"], row["n_removed"], bytes(row["kept"]).decode()) == (n, gone, " ".join(rest))
-
-
-def test_repeated_byte_windows_go(spark):
-    rng = random.Random(5)
-    texts = ["".join(rng.choices("abé", k=rng.randint(0, 90))) for _ in range(60)] + [None, "", "z" * 50, "é" * 3, "é" * 3]
-    kind = replace(repeats.BYTES, window=9, gram=4)
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = sorted(repeats.remove_repeats(docs, kind).collect(), key=lambda r: r["doc_id"])
-    assert len(rows) == len(texts)
-    for row, (n, gone, rest) in zip(rows, brute(texts, str.encode, 9)):
-        assert (row["n_units"], row["n_removed"], bytes(row["kept"])) == (n, gone, bytes(rest))
-        assert (row["n_spans"] > 0) == (gone > 0)
