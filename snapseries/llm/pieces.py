@@ -1,14 +1,20 @@
-"""SentencePiece encoding and decoding with a byte-pair model, as joins over distinct words.
+"""SentencePiece encoding and decoding with a byte-pair model.
 
-Every distinct word is exploded into its substrings of bounded length, which
-join the model's piece table.  The pieces found are the edges of the word's
-lattice.  A fold over them merges the best-scored neighbours until none is
-left, which is how byte-pair models choose among all paths.
+The corpus's most common words are exploded into their substrings of bounded
+length, which join the model's piece table.  The pieces found are the edges of
+each word's lattice.  A fold over them merges the best-scored neighbours until
+none is left, which is how byte-pair models choose among all paths.
+
+The ids of these words go to where the texts are read.  The few words beside
+them are merged there, by the same rule, so no text is ever shuffled.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 
 import pandas as pd
 import sentencepiece
@@ -86,20 +92,77 @@ def encode_words(words: DataFrame, model: Model) -> DataFrame:
     return lattice.select("word", F.flatten(parts).alias("ids"))
 
 
-def encode(docs: DataFrame, model: Model) -> DataFrame:
+def common_words(docs: DataFrame, most: int, longest: int = 32) -> DataFrame:
+    """The ``most`` most frequent words of all texts, as column ``word``.  Words over ``longest`` characters are left out."""
+    marked = F.concat(F.lit("▁"), F.translate("text", " ", "▁"))
+    words = docs.filter("text != ''").select(F.explode(F.regexp_extract_all(marked, F.lit(WORD), F.lit(0))).alias("word"))
+    counts = words.filter(F.length("word") <= longest).groupBy("word").count()
+    return counts.orderBy(F.desc("count"), "word").limit(most).select("word")
+
+
+def merger(model: Model) -> Callable[[str], list[int]]:
+    """A function from one word of any length to its ids, in time near its length."""
+    scores = {piece: score for piece, _, score in model.pieces}
+    ids = {piece: i for piece, i, _ in model.pieces}
+
+    def encode_word(word: str) -> list[int]:
+        parts: list[str | None] = list(word)
+        after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
+
+        def pair(left: int) -> tuple[float, int, str] | None:
+            """The piece that the part at ``left`` makes with its right neighbour, best first and then leftmost."""
+            if left < 0 or after[left] == len(parts):
+                return None
+            both = parts[left] + parts[after[left]]
+            return (-scores[both], left, both) if both in scores else None
+
+        waiting = [found for found in map(pair, range(len(word))) if found]
+        heapify(waiting)
+        while waiting:
+            _, left, both = heappop(waiting)
+            # A part may have been merged or have grown since the pair was noted.
+            if parts[left] is None or after[left] == len(parts) or parts[left] + parts[after[left]] != both:
+                continue
+            right = after[left]
+            parts[left], parts[right], after[left] = both, None, after[right]
+            if after[left] < len(parts):
+                before[after[left]] = left
+            for found in (pair(before[left]), pair(left)):
+                if found:
+                    heappush(waiting, found)
+        return [
+            i for part in parts if part is not None
+            for i in ([ids[part]] if part in ids else [model.first_byte + byte for byte in part.encode()])
+        ]
+
+    return encode_word
+
+
+def encode(docs: DataFrame, model: Model, most: int = 50_000) -> DataFrame:
     """Add ids, the piece ids of each whole text, to ``docs``; one row per input row.
 
-    A null or empty text has no pieces.  A column ids of ``docs`` is replaced.
+    A null or empty text has no pieces, equal texts have equal ids.  A column
+    ids of ``docs`` is replaced, all others stay.  ``most`` bounds the words
+    whose ids are sent to all tasks; it changes no result.
     """
-    rows = docs.drop("ids").withColumn("__row", F.monotonically_increasing_id()).checkpoint()
-    marked = F.concat(F.lit("▁"), F.translate("text", " ", "▁"))
-    words = rows.filter("text != ''").select(
-        "__row", F.posexplode(F.regexp_extract_all(marked, F.lit(WORD), F.lit(0))).alias("at", "word")
-    )
-    encoded = encode_words(words.select("word").distinct(), model)
-    ids = F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("at", "ids"))), lambda word: word["ids"]))
-    texts = words.join(encoded, "word").groupBy("__row").agg(ids.alias("ids"))
-    return rows.join(texts, "__row", "left").withColumn("ids", F.coalesce("ids", F.array().cast("array<int>"))).drop("__row")
+    words = {row["word"]: row["ids"] for row in encode_words(common_words(docs, most), model).collect()}
+    shared = docs.sparkSession.sparkContext.broadcast((words, model))
+
+    @F.pandas_udf("array<int>")
+    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known, pieces = shared.value
+        other, split = merger(pieces), re.compile(WORD).findall
+
+        def encoded(text: str | None) -> list[int]:
+            found: list[int] = []
+            for word in split("▁" + text.replace(" ", "▁")) if text else ():
+                found += known.get(word) or other(word)
+            return found
+
+        for texts in batches:
+            yield texts.map(encoded)
+
+    return docs.withColumn("ids", ids("text"))
 
 
 def decode(model: Model, ids: str = "ids") -> Column:

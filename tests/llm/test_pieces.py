@@ -10,17 +10,26 @@ from snapseries.llm import pieces
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 TEXTS = [
     "The quick brown fox, and  two   spaces.\nNew line \n\n end ", "unbelievable thndorthe ertionnt ándoñ größe", "",
-    None, " ", "\n", "日本語 🙂 \x01 <s> ▁", "a" * 50, "aaa aaa aaa", "x" * 30 + " $&#\t{}", "The quick " * 500,
+    None, " ", "\n", "日本語 🙂 \x01 <s> ▁", "a" * 50, "aaa aaa aaa", "x" * 30 + " $&#\t{}", "The quick " * 500, "ab" * 20_000,
 ]
 
 
 @pytest.mark.skipif(not os.path.exists(PATH), reason="needs the piece model in TOKENIZER_DIR")
-def test_ids_match_the_library_and_decode_to_the_text(spark):
+@pytest.mark.parametrize("most", [0, 8, 50_000])
+def test_ids_match_the_library_and_decode_to_the_text(spark, most):
+    """Whether a word's ids come from the shared list or are found beside its text, they are the library's."""
     model, library = pieces.Model.load(PATH), sentencepiece.SentencePieceProcessor(model_file=PATH)
     assert not any("▁" in piece.lstrip("▁") or "\n" in piece for piece, _, _ in model.pieces)
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, ids string")
-    rows = pieces.encode(docs, model).withColumn("back", pieces.decode(model)).collect()
+    rows = pieces.encode(docs, model, most).withColumn("back", pieces.decode(model)).collect()
     assert len(rows) == len(TEXTS)
     for row in rows:
         assert row["ids"] == library.encode(row["text"] or "")
         assert row["back"] == (row["text"] or "").replace("▁", " ")
+
+
+@pytest.mark.skipif(not os.path.exists(PATH), reason="needs the piece model in TOKENIZER_DIR")
+def test_an_empty_table_has_no_rows(spark):
+    docs = spark.createDataFrame([], "doc_id long, text string")
+    assert pieces.encode(docs, pieces.Model.load(PATH)).columns == ["doc_id", "text", "ids"]
+    assert pieces.encode(docs, pieces.Model.load(PATH)).count() == 0
