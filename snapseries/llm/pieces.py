@@ -15,8 +15,11 @@ import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
+from operator import add
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,45 +103,60 @@ def common_words(docs: DataFrame, most: int, longest: int = 32) -> DataFrame:
     return counts.orderBy(F.desc("count"), "word").limit(most).select("word")
 
 
-def merger(model: Model) -> Callable[[str], list[int]]:
-    """A function from one word of any length to its ids, in time near its length."""
-    scores = {piece: score for piece, _, score in model.pieces}
-    ids = {piece: i for piece, i, _ in model.pieces}
+def merger(model: Model, short: int = 64) -> Callable[[str], list[int]]:
+    """A function from one word of any length to its ids.
 
-    def encode_word(word: str) -> list[int]:
-        parts: list[str | None] = list(word)
-        after, before = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1))
+    Up to ``short`` characters, all neighbours are looked at before each
+    merge.  Longer words keep them in a heap, in time near their length.
+    """
+    ranks = {piece: -score for piece, _, score in model.pieces}
+    ids = {piece: i for piece, i, _ in model.pieces}
+    never = float("inf")
+
+    def merged_short(parts: list[str]) -> list[str]:
+        found = [ranks.get(both, never) for both in map(add, parts, parts[1:])]
+        while found and (best := min(found)) != never:
+            left = found.index(best)
+            parts[left : left + 2] = [parts[left] + parts[left + 1]]
+            del found[left]
+            for at in range(max(left - 1, 0), min(left + 1, len(found))):
+                found[at] = ranks.get(parts[at] + parts[at + 1], never)
+        return parts
+
+    def merged_long(parts: list[str | None]) -> list[str]:
+        end = len(parts)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
 
         def pair(left: int) -> tuple[float, int, str] | None:
-            """The piece that the part at ``left`` makes with its right neighbour, best first and then leftmost."""
-            if left < 0 or after[left] == len(parts):
-                return None
-            both = parts[left] + parts[after[left]]
-            return (-scores[both], left, both) if both in scores else None
+            both = parts[left] + parts[after[left]] if left >= 0 and after[left] < end else None
+            return (ranks[both], left, both) if both in ranks else None
 
-        waiting = [found for found in map(pair, range(len(word))) if found]
+        waiting = [found for found in map(pair, range(end)) if found]
         heapify(waiting)
         while waiting:
             _, left, both = heappop(waiting)
-            # A part may have been merged or have grown since the pair was noted.
-            if parts[left] is None or after[left] == len(parts) or parts[left] + parts[after[left]] != both:
-                continue
             right = after[left]
+            # Either part may have been merged since the pair was noted.
+            if parts[left] is None or right == end or parts[left] + parts[right] != both:
+                continue
             parts[left], parts[right], after[left] = both, None, after[right]
-            if after[left] < len(parts):
+            if after[left] < end:
                 before[after[left]] = left
             for found in (pair(before[left]), pair(left)):
                 if found:
                     heappush(waiting, found)
-        return [
-            i for part in parts if part is not None
-            for i in ([ids[part]] if part in ids else [model.first_byte + byte for byte in part.encode()])
-        ]
+        return [part for part in parts if part is not None]
+
+    def encode_word(word: str) -> list[int]:
+        found: list[int] = []
+        for part in (merged_short if len(word) <= short else merged_long)(list(word)):
+            found += [ids[part]] if part in ids else [model.first_byte + byte for byte in part.encode()]
+        return found
 
     return encode_word
 
 
-def encode(docs: DataFrame, model: Model, most: int = 50_000) -> DataFrame:
+def encode(docs: DataFrame, model: Model, most: int = 20_000) -> DataFrame:
     """Add ids, the piece ids of each whole text, to ``docs``; one row per input row.
 
     A null or empty text has no pieces, equal texts have equal ids.  A column
@@ -148,8 +166,8 @@ def encode(docs: DataFrame, model: Model, most: int = 50_000) -> DataFrame:
     words = {row["word"]: row["ids"] for row in encode_words(common_words(docs, most), model).collect()}
     shared = docs.sparkSession.sparkContext.broadcast((words, model))
 
-    @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known, pieces = shared.value
         other, split = merger(pieces), re.compile(WORD).findall
 
@@ -160,7 +178,7 @@ def encode(docs: DataFrame, model: Model, most: int = 50_000) -> DataFrame:
             return found
 
         for texts in batches:
-            yield texts.map(encoded)
+            yield pa.array(map(encoded, texts.to_pylist()), pa.list_(pa.int32()))
 
     return docs.withColumn("ids", ids("text"))
 
@@ -169,9 +187,14 @@ def decode(model: Model, ids: str = "ids") -> Column:
     """The text behind a column of piece ids."""
     spelled = {i: piece.replace("▁", " ").encode() for piece, i, _ in model.pieces}
     spelled |= {model.first_byte + byte: bytes([byte]) for byte in range(256)}
-
-    @F.pandas_udf("string")
-    def text(column: pd.Series) -> pd.Series:
-        return column.map(lambda row: b"".join(spelled[i] for i in row).decode(errors="replace")[1:])
+    by_id = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
+
+    @F.arrow_udf("string")
+    def text(rows: pa.Array) -> pa.Array:
+        parts = pa.array(by_id, pa.binary()).take(rows.flatten())
+        lengths = pc.fill_null(pc.list_value_length(rows), 0).to_numpy()
+        ends = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int64())
+        joined = pc.binary_join(pa.LargeListArray.from_arrays(ends, parts), b"")
+        return pa.array([row.decode(errors="replace")[1:] for row in joined.to_pylist()], pa.string())
 
     return text(ids)
