@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from snapseries.operators import leaders as ld
 from snapseries.plans import toplists
 from tables_support import ts, utc, write_empty_tables, write_table
@@ -73,3 +75,16 @@ def test_a_bin_keeps_the_last_known_value_and_empty_bins_stay(spark):
     got = sorted((utc(r["time"]), r["views_unique"]) for r in ld.thin_last(grid).collect())
     assert got == [(base, 1), (base + dt.timedelta(days=5), None), (base + dt.timedelta(days=10), 4),
                    (base + dt.timedelta(days=15), 2)]
+
+
+def test_tasks_of_leader_steps_are_not_merged(spark, scratch):
+    write_table(scratch, "top_snapshots", [top(f"o/{k}", "path", "2024-01-01 23:00", "/a", 1) for k in range(50)])
+    write_empty_tables(scratch)
+    days = toplists.leader_tables(toplists._top(spark, scratch)).days
+    assert days.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@pytest.mark.parametrize("job", [toplists.top_series_json])
+def test_short_and_thinned_grids_come_from_one_pass(spark, scratch, job):
+    write_empty_tables(scratch)
+    assert "Union" not in job(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
