@@ -84,7 +84,7 @@ def test_tasks_of_leader_steps_are_not_merged(spark, scratch):
     assert days.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@pytest.mark.parametrize("job", [toplists.top_series_json, toplists.downsample_last, toplists.top_paths])
+@pytest.mark.parametrize("job", [toplists.top_series_json, toplists.downsample_last, toplists.top_paths, toplists.top_referrers])
 def test_short_and_thinned_grids_come_from_one_pass(spark, scratch, job):
     write_empty_tables(scratch)
     assert "Union" not in job(spark, scratch)._jdf.queryExecution().optimizedPlan().toString()
