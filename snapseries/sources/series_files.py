@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapseries.sources.snapshot_files import SERIES_TIME, SERIES_TIME_PATTERN, header_fields, line_cells
+from snapseries.sources.snapshot_files import SERIES_TIME, SERIES_TIME_PATTERN, file_lines, header_fields, line_cells
 from snapseries.sources.tables import METRICS
 
 #: Value columns of each series.
@@ -39,7 +39,7 @@ def series_values(files: DataFrame) -> DataFrame:
     """
     text = F.regexp_replace("line", "\r$", "")
     cells = (
-        files.select("repo", "series", header_fields().alias("names"), F.posexplode(F.split("body", "\n")).alias("at", "line"))
+        file_lines(files, header_fields(), ("repo", "series"))
         .filter((F.col("at") > 0) & (F.trim(text) != ""))
         .select("repo", "series", F.map_from_arrays("names", F.slice(line_cells(text), F.lit(1), F.size("names"))).alias("cells"))
     )

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from oracle_support import compare, duck_for
 from snapseries.plans import folding
 from snapseries.plans.oracles import oracle_queries
 from snapseries.sources import sinks
-from snapseries.sources.series_files import load_series
+from snapseries.sources.series_files import load_series, series_values
 from tables_support import ts, utc, write_empty_tables, write_table
 
 HEAD = "time_iso8601,clones_total,clones_unique,views_total,views_unique"
@@ -87,3 +89,10 @@ def test_series_of_any_width_are_loaded(spark, scratch):
     assert sorted(got, key=str) == [("forks", "forks_cumulative", 1, 7)] * 2 + [("stars", "stars_cumulative", 1, 2), ("stars", "stars_cumulative", 2, None)]
     assert {(r.metric, r.value) for r in values.filter("series = 'wide'").collect()} == {(f"m{i}", i) for i in range(15)}
     assert sorted(r.path for r in wrong.collect()) == ["1.csv", "4.csv"]
+
+
+def test_a_line_does_not_carry_its_file(spark):
+    given = spark.createDataFrame([("o/a", "stars", "time_iso8601,stars_cumulative\n")], "repo string, series string, body string")
+    plan = series_values(given)._jdf.queryExecution().executedPlan().toString()
+    carried = re.findall(r"\[([^\[\]]*)\], false, \[at#\d+, line#\d+\]", plan)
+    assert len(carried) == 1 and "body" not in carried[0]
