@@ -7,7 +7,7 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from snapseries.operators.referrals import referrer_daily_views
+from snapseries.operators.referrals import referrer_daily_views, views_by_day
 from snapseries.plans import daily
 from tables_support import ts, write_empty_tables, write_table
 
@@ -78,3 +78,16 @@ def test_referrer_views_are_recovered_from_their_sums(spark, listed, width, with
     error = np.abs((got - views).reshape(-1, width).sum(axis=1)).sum() / views.sum()
     assert error < within
     assert referrer_daily_views(lists.limit(0)).count() == 0
+
+
+def test_referrers_solved_together_get_the_days_they_get_alone():
+    rng = np.random.default_rng(5)
+    owner = np.repeat([0, 1, 2], [1, 30, 9])
+    days = np.concatenate([[5000], np.arange(100, 130), rng.choice(3000, 9, replace=False)])
+    part, sums = rng.random(len(days)), rng.integers(1, 500, len(days)).astype(float)
+    whose, day, views, missed = views_by_day(owner, days, part, sums)
+    for k in range(3):
+        own = owner == k
+        _, day_alone, views_alone, missed_alone = views_by_day(owner[own] - k, days[own], part[own], sums[own])
+        assert (day[whose == k] == day_alone).all()
+        assert np.allclose(views[whose == k], views_alone) and np.isclose(missed[k], missed_alone[0])
