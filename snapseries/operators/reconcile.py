@@ -31,10 +31,14 @@ def zero_fill(df: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
 
 
 def snapshot_extent(fragments: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
-    """One row per snapshot: rows as read, distinct days and newest day."""
+    """One row per snapshot: rows as read, distinct days and newest day.
+
+    A snapshot has few days, so they are gathered as a set; counting them as
+    distinct rows would group all fragments once more.
+    """
     return fragments.groupBy(*keys, "snapshot_time").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("time").alias("days"),
+        F.size(F.collect_set("time")).cast("long").alias("days"),
         F.max("time").alias("max_time"),
     )
 

@@ -209,16 +209,15 @@ def compact(
         pending = fragments.join(
             consumed_before.select("repo", "snapshot_time"), ["repo", "snapshot_time"], "left_anti"
         )
-    good = rc.good_fragments(pending)
-    rc.snapshot_extent(good).select("repo", "snapshot_time", "rows", "days", "max_time").write.mode(
-        "errorifexists"
-    ).parquet(staging)
+    extent = rc.snapshot_extent(pending).where(~F.coalesce(F.col("max_time") > F.col("snapshot_time"), F.lit(False)))
+    extent.select("repo", "snapshot_time", "rows", "days", "max_time").write.mode("errorifexists").parquet(staging)
     consumed = spark.read.parquet(staging)
     if consumed.isEmpty():
         return consumed
     previous = sinks.read_latest(spark, store)
     consumed_keys = consumed.select("repo", "snapshot_time")
-    merged = history_from(good.join(consumed_keys, ["repo", "snapshot_time"], "left_semi"), previous)
+    good = pending.join(consumed_keys, ["repo", "snapshot_time"], "left_semi")
+    merged = rc.merge_aggregate(previous, good).select(*TRAFFIC_COLS)
     sinks.publish(merged, store, replaces=previous is not None, note="compaction")
     consumed.write.mode("append").parquet(manifest)
     if retire is not None:

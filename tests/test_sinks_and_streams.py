@@ -235,3 +235,9 @@ def test_change_log_tails_replace_rows_a_late_sample_invalidates(spark, scratch)
     got_a = [(r["sampled_at"].hour + 24 * (r["sampled_at"].day - 1), r["stargazers_count"])
              for r in out.where("repo = 'o/a'").orderBy("sampled_at").collect()]
     assert got_a == [(1, 5), (20, 6), (40, 7), (50, 5)]
+
+
+def test_snapshot_figures_group_the_fragments_once(spark, sf001):
+    extent = rc.snapshot_extent(Tables(spark, sf001).traffic_fragments)
+    plan = extent._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Aggregate") == 2  # before and after the shuffle
