@@ -50,3 +50,9 @@ def test_repeated_byte_windows_go(spark, monkeypatch, shard_chars, crowd):
 
 def test_no_documents(spark):
     assert byte_repeats.remove_repeated_bytes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_working_copies_are_packed_tightly(spark):
+    docs = spark.createDataFrame([(1, "a b c " * 100)], "doc_id long, text string")
+    copies = [f for f in byte_repeats.remove_repeated_bytes(docs).inputFiles() if "byte-repeats" in f]
+    assert copies and all(f.endswith(".zstd.parquet") for f in copies)
