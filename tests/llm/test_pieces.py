@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -33,3 +34,15 @@ def test_an_empty_table_has_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert pieces.encode(docs, pieces.Model.load(PATH)).columns == ["doc_id", "text", "ids"]
     assert pieces.encode(docs, pieces.Model.load(PATH)).count() == 0
+
+
+@pytest.mark.parametrize("n", [0, 1, 5, 10, 11])
+def test_rows_are_changed_a_few_at_a_time(n):
+    seen = []
+
+    def change(rows):
+        seen.append(len(rows))
+        return rows
+
+    rows = pa.array(range(n), pa.int64())
+    assert pieces.in_slices(rows, change, 5).equals(rows) and max(seen) <= 5
