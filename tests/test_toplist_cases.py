@@ -84,6 +84,14 @@ def test_tasks_of_leader_steps_are_not_merged(spark, scratch):
     assert days.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@pytest.mark.parametrize("job", [toplists.downsample_last])
+def test_leader_steps_take_no_tasks_from_a_join(spark, scratch, job):
+    """The tasks of a join by repository may be merged, whatever shuffle was asked for before or after it."""
+    write_empty_tables(scratch)
+    plan = job(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "REPARTITION_BY_NUM" in plan
+
+
 @pytest.mark.parametrize("job", [toplists.top_series_json, toplists.downsample_last, toplists.top_paths, toplists.top_referrers])
 def test_short_and_thinned_grids_come_from_one_pass(spark, scratch, job):
     write_empty_tables(scratch)
