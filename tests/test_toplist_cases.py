@@ -84,7 +84,7 @@ def test_tasks_of_leader_steps_are_not_merged(spark, scratch):
     assert days.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@pytest.mark.parametrize("job", [toplists.downsample_last])
+@pytest.mark.parametrize("job", [toplists.downsample_last, toplists.top_paths])
 def test_leader_steps_take_no_tasks_from_a_join(spark, scratch, job):
     """The tasks of a join by repository may be merged, whatever shuffle was asked for before or after it."""
     write_empty_tables(scratch)
