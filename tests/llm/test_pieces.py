@@ -46,3 +46,13 @@ def test_rows_are_changed_a_few_at_a_time(n):
 
     rows = pa.array(range(n), pa.int64())
     assert pieces.in_slices(rows, change, 5).equals(rows) and max(seen) <= 5
+
+
+def test_words_merged_together_have_the_ids_of_words_merged_alone():
+    """The model is made up: two of its pieces have equal scores, and the character c is no piece."""
+    model = pieces.Model([("a", 300, -9.0), ("b", 301, -9.0), ("ab", 302, -1.0), ("ba", 303, -1.0), ("bc", 304, -2.0), ("aba", 305, -3.0)], 3)
+    words = ["a", "c", "ab", "aba", "bab", "abc", "cbabc", "abababa", "é", "a🙂b", "cc", "bcbcab"]
+    alone = pieces.long_merger(model)
+    together = pieces.short_merger(model, pieces.pair_table(model))
+    assert together(words) == {word: alone(word) for word in words}
+    assert together([]) == {} and together(["bab"]) == {"bab": [303, 301]}
