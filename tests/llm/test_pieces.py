@@ -29,6 +29,16 @@ def test_ids_match_the_library_and_decode_to_the_text(spark, most):
         assert row["back"] == (row["text"] or "").replace("▁", " ")
 
 
+@pytest.mark.skipif(not os.path.exists(PATH), reason="needs the piece model in TOKENIZER_DIR")
+@pytest.mark.parametrize("kept", [0, 300, 100_000])
+def test_forgotten_words_are_merged_again(spark, kept):
+    """The words are made up; each stands in a text of the first 200 and in a later one."""
+    model, library = pieces.Model.load(PATH), sentencepiece.SentencePieceProcessor(model_file=PATH)
+    docs = spark.createDataFrame([(i, f"wo{i % 350}rd ünd{i % 350}") for i in range(700)], "doc_id long, text string").coalesce(1)
+    rows = pieces.encode(docs, model, 5, kept=kept).collect()
+    assert len(rows) == 700 and all(row["ids"] == library.encode(row["text"]) for row in rows)
+
+
 @pytest.mark.skipif(not os.path.exists(PATH), reason="needs the piece model in TOKENIZER_DIR")
 def test_an_empty_table_has_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
