@@ -92,6 +92,15 @@ def test_leader_steps_take_no_tasks_from_a_join(spark, scratch, job):
     assert "Join" not in plan and "REPARTITION_BY_NUM" in plan
 
 
+@pytest.mark.parametrize("job", [toplists.entity_daily_max, toplists.top_paths, toplists.top_referrers])
+def test_list_rows_are_shuffled_before_they_are_grouped(spark, scratch, job):
+    """Where they are read, one task would gather the entities and days of a whole file."""
+    write_empty_tables(scratch)
+    plan = job(spark, scratch)._jdf.queryExecution().sparkPlan().toString()
+    below_first_shuffle = plan[plan.rindex("REPARTITION_BY_NUM"):]
+    assert "Scan" in below_first_shuffle and "Aggregate" not in below_first_shuffle
+
+
 @pytest.mark.parametrize("job", [toplists.top_series_json, toplists.downsample_last, toplists.top_paths, toplists.top_referrers])
 def test_short_and_thinned_grids_come_from_one_pass(spark, scratch, job):
     write_empty_tables(scratch)
