@@ -6,6 +6,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from snapseries.session import prepare
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a piece model")
@@ -28,3 +29,12 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     assert sorted(left) == [*range(20, 60), 62, 63, 65, 66]
     assert left[63]["text"] == "other words" and left[25]["text"] == clean[25]
     assert all(bool(r["ids"]) == bool(r["text"]) for r in left.values())
+
+
+def test_long_texts_reach_python_a_few_at_a_time(spark):
+    def count(frames):
+        yield from (frame.assign(n=len(frame))[["n"]] for frame in frames)
+
+    texts = prepare(spark).range(0, 60, numPartitions=1).selectExpr("repeat('long text ', 50000) as text")
+    sizes = [row["n"] for row in texts.mapInPandas(count, "n long").collect()]
+    assert len(sizes) == 60 and max(sizes) <= 15
