@@ -46,6 +46,22 @@ def test_an_empty_table_has_no_rows(spark):
     assert pieces.encode(docs, pieces.Model.load(PATH)).count() == 0
 
 
+def test_texts_are_split_into_each_distinct_word_once():
+    """Only distinct words become Python strings, however often they stand in the texts."""
+    texts = pa.array(["left out", "a  b a", None, "", "\n", " a \n\nb ▁b\té🙂", "a " * 1_000]).slice(1)
+    words, borders = pieces.split_words(texts)
+    assert sorted(words.dictionary.to_pylist()) == sorted({"▁a", "▁▁b", "\n", "▁", "▁▁a", "b", "▁▁b\té🙂"})
+    rows = [words.slice(at, end - at).to_pylist() for at, end in zip(borders, borders[1:])]
+    assert rows == [
+        ["▁a", "▁▁b", "▁a"], [], [], ["▁", "\n"], ["▁▁a", "▁", "\n", "\n", "b", "▁▁b\té🙂"], ["▁a"] * 1_000 + ["▁"],
+    ]
+
+
+def test_common_words_are_counted_over_all_texts(spark):
+    docs = spark.createDataFrame([("b a",), (None,), ("c a\na",), ("b " + "x" * 40,), ("",), ("x" * 40,)], "text string")
+    assert [row["word"] for row in pieces.common_words(docs, 3).collect()] == ["▁a", "▁b", "\n"]
+
+
 @pytest.mark.parametrize("n", [0, 1, 5, 10, 11])
 def test_rows_are_changed_a_few_at_a_time(n):
     seen = []
